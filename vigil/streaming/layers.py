@@ -15,6 +15,7 @@ continuously running service.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,12 @@ from vigil.topics import TopicSpec
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def gold_stream_query_name(gold_path: str) -> str:
+    """Name under which the Gold stream maintaining ``gold_path`` runs, so
+    batch jobs can tell that the table is owned by a live stream."""
+    return f"gold_stream_{zlib.crc32(gold_path.encode()):08x}"
+
+
 @dataclass(frozen=True)
 class LakePaths:
     """Folder layout of one lakehouse: tables per layer and topic, plus one
@@ -67,7 +74,7 @@ def start_bronze(
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", lake.checkpoint("bronze", spec))
-        .queryName(f"bronze_{spec.topic}_{abs(hash(lake.root)) % 10**8}")
+        .queryName(f"bronze_{spec.topic}_{zlib.crc32(lake.root.encode()):08x}")
         .trigger(**(trigger or AVAILABLE_NOW))
         .start(lake.bronze(spec))
     )
@@ -86,7 +93,7 @@ def start_silver(
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", lake.checkpoint("silver", spec))
-        .queryName(f"silver_{spec.topic}_{abs(hash(lake.root)) % 10**8}")
+        .queryName(f"silver_{spec.topic}_{zlib.crc32(lake.root.encode()):08x}")
         .trigger(**(trigger or AVAILABLE_NOW))
         .start(lake.silver(spec))
     )
@@ -146,7 +153,7 @@ def start_gold(
         counts.writeStream.outputMode("complete")
         .foreachBatch(GoldSnapshotWriter(spec, gold_path, serving))
         .option("checkpointLocation", checkpoint)
-        .queryName(f"gold_{spec.detector}_{abs(hash(checkpoint)) % 10**8}")
+        .queryName(gold_stream_query_name(gold_path))
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
