@@ -79,7 +79,7 @@ def upsert_reports(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     """
     new_rows = new_rows.select(*REPORT_COLUMNS).dropDuplicates(REPORT_KEY)
     kept = existing.select(*REPORT_COLUMNS).join(new_rows.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-    return kept.unionByName(new_rows)
+    return kept.unionByName(new_rows).select(*REPORT_COLUMNS)
 
 
 def report_deltas(reports: DataFrame) -> DataFrame:
