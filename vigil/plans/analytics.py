@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigil.functions.event_time import duckdb_with_event_time
 from vigil.operators import auth as auth_ops
 from vigil.operators import cross, firewall, gateway, lakehouse, quality
+from vigil.operators.behavior import address_features, behavior_clusters
 from vigil.operators.graph import credential_stuffing_clusters as _clusters
 from vigil.operators.report import report_deltas
 from vigil.session import use_utc
@@ -434,3 +435,9 @@ SELECT t.table_path, t.versions,
        (SELECT count(*) FROM classified c WHERE c.table_path = t.table_path AND starts_with(rel, '_delta_log/')) AS log_files
 FROM t
 """
+
+
+def ip_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+    """Cluster source addresses by their behaviour across the three logs."""
+    features = address_features(_auth(spark, tables_dir), _firewall(spark, tables_dir), _gateway(spark, tables_dir))
+    return behavior_clusters(features, k)
