@@ -59,7 +59,14 @@ def test_gate_fails_empty_topic_and_high_fraction(spark):
 def test_quality_queries_match_sql(spark, sf01, data_root):
     for tables in (sf01, f"{data_root}/odd"):
         con = duck(tables)
-        for name in ["timestamp_quality", "arrival_delay_histogram", "offset_continuity", "daily_report_deltas"]:
+        for name in [
+            "timestamp_quality",
+            "arrival_delay_histogram",
+            "offset_continuity",
+            "daily_report_deltas",
+            "payload_defects",
+            "bronze_quality_gate",
+        ]:
             got = rows(getattr(analytics, name)(spark, tables))
             assert got == duck_rows(con, getattr(analytics, name.upper() + "_SQL")), name
 

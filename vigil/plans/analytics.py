@@ -441,3 +441,57 @@ def ip_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> Da
     """Cluster source addresses by their behaviour across the three logs."""
     features = address_features(_auth(spark, tables_dir), _firewall(spark, tables_dir), _gateway(spark, tables_dir))
     return behavior_clusters(features, k)
+
+
+def _payload_flags_sql(topic: str, fields: list[tuple[str, str]]) -> str:
+    """DuckDB classification of one topic's payloads: an object is valid JSON
+    whose type is OBJECT; a field fits when it is JSON null, any value for a
+    text field, or an integer within range for an integer field."""
+    names = ", ".join(f"'{name}'" for name, _ in fields)
+    ranges = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
+    misfits = []
+    for name, kind in fields:
+        if kind in ranges:
+            lo, hi = ranges[kind]
+            path = f"'$.\"{name}\"'"
+            misfits.append(
+                f"(json_type(v, {path}) IS NOT NULL AND json_type(v, {path}) <> 'NULL' AND NOT ("
+                f"json_type(v, {path}) IN ('BIGINT', 'UBIGINT') AND "
+                f"TRY_CAST(json_extract(v, {path}) AS HUGEINT) BETWEEN {lo} AND {hi}))"
+            )
+    mistyped = " OR ".join(misfits) if misfits else "false"
+    return f"""
+SELECT *, is_object AND NOT list_has_all(keys, [{names}]) AS missing_field,
+       is_object AND NOT list_has_all([{names}], keys) AS extra_field,
+       CASE WHEN is_object THEN ({mistyped}) ELSE false END AS mistyped
+FROM (SELECT v, is_object, CASE WHEN is_object THEN json_keys(v) END AS keys
+      FROM (SELECT v, CASE WHEN coalesce(json_valid(v), false) THEN json_type(v) = 'OBJECT' ELSE false END AS is_object
+      FROM (SELECT decode(value) AS v FROM broker_records WHERE topic = '{topic}')))
+"""
+
+
+def _defects_sql() -> str:
+    parts = []
+    for spec in ALL_TOPICS:
+        fields = [(f.name, f.dataType.simpleString()) for f in spec.payload.fields]
+        flags = _payload_flags_sql(spec.topic, fields)
+        parts.append(
+            f"SELECT '{spec.topic}' AS topic, count(*) AS records, count(*) FILTER (NOT is_object) AS not_object, "
+            "count(*) FILTER (missing_field) AS missing_field, count(*) FILTER (extra_field) AS extra_field, "
+            "count(*) FILTER (mistyped) AS mistyped, "
+            "count(*) FILTER (is_object AND NOT missing_field AND NOT extra_field AND NOT mistyped) AS clean "
+            f"FROM ({flags})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Payload classes per topic, as DuckDB's JSON functions state them.
+PAYLOAD_DEFECTS_SQL = _defects_sql()
+
+# The gate verdict at the default threshold of 0.01.
+BRONZE_QUALITY_GATE_SQL = f"""
+SELECT topic AS log_type, records AS total, not_object AS malformed,
+       CASE WHEN records = 0 THEN 0.0 ELSE not_object / records END AS bad_fraction,
+       CASE WHEN records = 0 OR not_object / records > 0.01 THEN 'failed' ELSE 'passed' END AS status
+FROM ({PAYLOAD_DEFECTS_SQL})
+"""
