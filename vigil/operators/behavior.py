@@ -86,12 +86,12 @@ def behavior_clusters(features: DataFrame, k: int = 6, seed: int = 7) -> DataFra
     scaled_input = features.select(
         "*", *[F.log1p(F.col(name).cast("double")).alias(f"_log_{name}") for name in FEATURES]
     ).checkpoint(eager=True)
-    pipeline = Pipeline(
+    stages = Pipeline(
         stages=[
             VectorAssembler(inputCols=[f"_log_{name}" for name in FEATURES], outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
             KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(scaled_input)
+    model = stages.fit(scaled_input)
     return model.transform(scaled_input).select("ip", F.col("cluster").cast("int"), *FEATURES)

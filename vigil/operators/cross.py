@@ -19,8 +19,9 @@ from vigil.operators.detect import detector_events, sliding_window
 from vigil.operators.report import peak_key
 from vigil.topics import ALL_TOPICS, AUTH, FIREWALL, GATEWAY, TopicSpec
 
-# Relative standard deviation asked of the HyperLogLog++ sketches.
-DISTINCT_RSD = 0.02
+# log2 of the HLL sketch's register count: 2^12 registers give a relative
+# standard error of about 1.6% once the sketch leaves its exact small-set mode.
+SKETCH_LG_K = 12
 
 
 def all_detector_events(silvers: dict[str, DataFrame]) -> DataFrame:
@@ -31,11 +32,15 @@ def all_detector_events(silvers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [detector_events(silvers[s.topic], s) for s in ALL_TOPICS])
 
 
-def approx_distinct_sources(silvers: dict[str, DataFrame], rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_sources(silvers: dict[str, DataFrame], lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct addresses per log and sliding 5-minute window.
 
     Every row counts, whatever its status; NULL addresses are not counted.
-    Sketches merge across tasks, so a window's addresses are never collected.
+    Each task builds an HLL sketch per window and sketches merge in the
+    shuffle, so a window's addresses are never collected in one place. The
+    DataSketches HLL keeps small sets as hash coupons, which counts the
+    many sparse windows essentially exactly, where a register-based
+    estimate can merge two addresses into one.
     """
     parts = []
     for spec in ALL_TOPICS:
@@ -47,7 +52,7 @@ def approx_distinct_sources(silvers: dict[str, DataFrame], rsd: float = DISTINCT
         parts.append(rows.where(F.col("event_time").isNotNull() & F.col("address").isNotNull()))
     rows = reduce(DataFrame.unionByName, parts)
     counted = rows.groupBy("log_type", sliding_window("event_time").alias("window")).agg(
-        F.approx_count_distinct("address", rsd).alias("distinct_sources")
+        F.hll_sketch_estimate(F.hll_sketch_agg("address", lg_k)).alias("distinct_sources")
     )
     return counted.select(
         "log_type",
