@@ -134,3 +134,32 @@ def test_auth_queries_match_sql_on_odd_tables(spark, data_root):
     ]:
         got = rows(getattr(analytics, name)(spark, odd))
         assert got == duck_rows(con, getattr(analytics, name.upper() + "_SQL")), name
+
+
+def test_clusters_on_real_table_match_union_find(spark, sf01):
+    from vigil.sources.tables import read_silver
+
+    auth = read_silver(spark, sf01, AUTH)
+    got = {r["source_ip"]: (r["cluster"], r["cluster_ips"], r["cluster_users"])
+           for r in credential_stuffing_clusters(auth).collect()}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in auth.select("source_ip", "username", "status").collect():
+        if r["status"] == "failed" and r["source_ip"] is not None and r["username"] is not None:
+            parent[find(("ip", r["source_ip"]))] = find(("user", r["username"]))
+    groups = defaultdict(set)
+    for node in list(parent):
+        groups[find(node)].add(node)
+    want = {}
+    for members in groups.values():
+        ips = sorted(n[1] for n in members if n[0] == "ip")
+        n_users = sum(1 for n in members if n[0] == "user")
+        for ip in ips:
+            want[ip] = (ips[0], len(ips), n_users)
+    assert got == want
