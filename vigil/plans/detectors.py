@@ -10,6 +10,7 @@ from vigil.functions.event_time import duckdb_with_event_time
 from vigil.operators.detect import gold_table
 from vigil.operators.report import peak_report
 from vigil.session import use_utc
+from vigil.sources.sinks import table_exists
 from vigil.sources.tables import read_silver
 from vigil.topics import AUTH, FIREWALL, GATEWAY, TopicSpec
 
@@ -85,3 +86,17 @@ FROM ({gold_sql})
 REPORT_AUTH_SQL = _report_sql(GOLD_BRUTE_FORCE_SQL, "failed_attempts", "source_ip", "total_attempts")
 REPORT_FIREWALL_SQL = _report_sql(GOLD_FIREWALL_BLOCKED_SQL, "blocked_connections", "source_ip", "total_blocks")
 REPORT_API_SQL = _report_sql(GOLD_API_ERROR_SQL, "error_count", "client_ip", "total_errors")
+
+
+def report_from_gold_table(
+    spark: SparkSession, gold_path: str, spec: TopicSpec, report_date: dt.date | str | None = None
+) -> DataFrame:
+    """A topic report over a stored Gold table (as a Gold stream leaves it).
+
+    A missing Gold table fails the job: a failed read must never turn into a
+    report of zeros. An existing but empty table reports 0 and ``'None'``.
+    """
+    use_utc(spark)
+    if not table_exists(spark, gold_path):
+        raise FileNotFoundError(f"Gold table not found at {gold_path}; no report is written")
+    return peak_report(spark.read.parquet(gold_path), spec, report_date)
