@@ -17,6 +17,7 @@ from vigil.functions.buckets import utc_date
 from vigil.functions.event_time import event_time
 from vigil.operators.detect import detector_events, sliding_window
 from vigil.operators.report import peak_key
+from vigil.session import checkpoint_root
 from vigil.topics import ALL_TOPICS, AUTH, FIREWALL, GATEWAY, TopicSpec
 
 # log2 of the HLL sketch's register count: 2^12 registers give a relative
@@ -118,6 +119,8 @@ def top_offenders_by_total(silvers: dict[str, DataFrame], top: int = 10) -> Data
     Each detector's ranking is a distributed top-k. Peak windows are then
     computed only for the winners: the winner list is at most
     ``top`` x 3 rows, a size fixed by the parameter, so it is broadcast.
+    It is checkpointed once, as both the broadcast and the final ranking
+    read it.
     """
     events = all_detector_events(silvers).where(F.col("ip").isNotNull())
     totals = events.groupBy("detector", "ip").agg(F.count(F.lit(1)).alias("events"))
@@ -126,6 +129,8 @@ def top_offenders_by_total(silvers: dict[str, DataFrame], top: int = 10) -> Data
         DataFrame.unionByName,
         [totals.where(F.col("detector") == F.lit(s.detector)).orderBy(*order).limit(top) for s in ALL_TOPICS],
     )
+    checkpoint_root(winners.sparkSession)
+    winners = winners.checkpoint(eager=True)
     winner_keys = F.broadcast(winners.select("detector", "ip"))
     peaks = (
         events.join(winner_keys, ["detector", "ip"])
