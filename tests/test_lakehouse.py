@@ -52,3 +52,29 @@ def test_log_queries_match_sql(spark, sf01, data_root):
         for name in ["table_snapshot_files", "table_history", "storage_usage_by_table", "missing_live_files"]:
             got = rows(getattr(analytics, name)(spark, tables))
             assert got == duck_rows(con, getattr(analytics, name.upper() + "_SQL")), name
+
+
+def test_parquet_orphans_are_unlogged_old_files(spark, scratch):
+    import os
+    import shutil
+    import time
+
+    from vigil.operators.lakehouse import parquet_orphan_files
+
+    source = f"{scratch}/in"
+    table = f"{scratch}/table"
+    spark.range(10).write.parquet(source)
+    query = (
+        spark.readStream.schema("id long").parquet(source).writeStream.format("parquet")
+        .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start(table)
+    )
+    query.awaitTermination()
+    live = sorted(f for f in os.listdir(table) if f.endswith(".parquet"))
+    # Leftovers of failed writes, made up for the test: one old, one recent.
+    shutil.copy(os.path.join(table, live[0]), os.path.join(table, "part-99998-leftover.parquet"))
+    shutil.copy(os.path.join(table, live[0]), os.path.join(table, "part-99999-recent.parquet"))
+    old = time.time() - 10 * 24 * 3600
+    os.utime(os.path.join(table, "part-99998-leftover.parquet"), (old, old))
+    found = [r["path"].rsplit("/", 1)[-1] for r in parquet_orphan_files(spark, table).collect()]
+    assert found == ["part-99998-leftover.parquet"]
+    assert parquet_orphan_files(spark, source).count() == 0

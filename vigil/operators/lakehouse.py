@@ -14,6 +14,7 @@ prefix scan of every table against every file.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,3 +175,69 @@ def vacuum_candidates(
         "size_bytes",
         F.when(removed, F.lit("removed")).otherwise(F.lit("unreferenced")).alias("reason"),
     )
+
+
+def _normalise(path: Column) -> Column:
+    """Spell local paths one way: the sink log writes ``file:///x`` where a
+    listing gives ``file:/x``."""
+    return F.regexp_replace(path, r"^file:/+", "file:/")
+
+
+def sink_live_files(spark, table_path: str) -> DataFrame | None:
+    """Files a Parquet streaming sink has committed, from its ``_spark_metadata``
+    log, read as a distributed text table; None when the table has no log."""
+    log_glob = f"{table_path.rstrip('/')}/_spark_metadata/*"
+    try:
+        lines = spark.read.text(log_glob)
+        lines.schema
+    except Exception:
+        return None
+    entries = lines.where(F.col("value").startswith("{")).select(
+        F.from_json("value", "path string, action string").alias("e")
+    )
+    return entries.where(F.col("e.action") == F.lit("add")).select(_normalise(F.col("e.path")).alias("path"))
+
+
+def _normalised_root(table_path: str) -> str:
+    root = table_path.rstrip("/")
+    if root.startswith("/"):
+        root = "file:" + root
+    return re.sub(r"^file:/+", "file:/", root)
+
+
+def parquet_orphan_files(
+    spark,
+    table_path: str,
+    now: dt.datetime | None = None,
+    retention_hours: int = VACUUM_RETENTION_HOURS,
+) -> DataFrame:
+    """Data files in a Parquet table folder that no commit references and that
+    are older than the retention: leftovers of failed writes.
+
+    Storage is listed through a glob, so the listing is not filtered by the
+    sink's own log, and only file metadata is read. A table written by batch
+    jobs has no file log; all its visible files are live.
+    Returns ``path, size_bytes, modified_at``.
+    """
+    now_col = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    cutoff = now_col - F.make_dt_interval(hours=F.lit(retention_hours))
+    root = _normalised_root(table_path)
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(f"{table_path.rstrip('/')}/*")
+        .select(
+            _normalise(F.col("path")).alias("path"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+    )
+    live = sink_live_files(spark, table_path)
+    if live is None:
+        return listing.limit(0).select("path", "size_bytes", "modified_at")
+    below_root = F.substring(F.col("path"), len(root) + 2, 1 << 20)
+    return (
+        listing.join(live, "path", "left_anti")
+        .where(~hidden(below_root) & (F.col("modified_at") < cutoff))
+        .select("path", "size_bytes", "modified_at")
+    )
