@@ -90,19 +90,25 @@ def attack_bursts(auth: DataFrame, gap_minutes: int = 5) -> DataFrame:
     of ``gap_minutes`` or more.
 
     Two events in the same ``gap``-wide time bucket are less than a gap apart,
-    so a bucket never straddles two bursts. Step one aggregates per (address,
-    bucket), a skew-proof partial aggregate; step two applies the gap rule
-    between consecutive bucket summaries of an address, which are bounded by
-    the time span, not by the number of attempts.
+    so a bucket never straddles two bursts. One scan feeds a skew-proof
+    partial aggregate per (address, bucket, username); the gap rule then runs
+    over each address's bucket summaries, whose number is bounded by the time
+    span, not by the number of attempts; burst totals and distinct usernames
+    are summed from the per-username rows.
     """
     gap_us = gap_minutes * MICROS_PER_MINUTE
     failed = timed(auth.where(is_failed())).withColumn("bucket", bucket_index("event_time", gap_us))
 
-    buckets = failed.groupBy("source_ip", "bucket").agg(
+    # One row per (address, bucket, username): a partial aggregate that also
+    # carries each bucket's distinct usernames (NULL usernames form one row).
+    per_user = failed.groupBy("source_ip", "bucket", "username").agg(
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
         F.count(F.lit(1)).alias("attempts"),
     )
+    buckets = per_user.groupBy("source_ip", "bucket").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    )
     by_ip = Window.partitionBy("source_ip").orderBy("bucket")
     previous_last = F.lag("last_time").over(by_ip)
     starts = F.when(
@@ -110,41 +116,28 @@ def attack_bursts(auth: DataFrame, gap_minutes: int = 5) -> DataFrame:
         | (F.unix_micros(F.col("first_time")) - F.unix_micros(previous_last) >= F.lit(gap_us)),
         1,
     ).otherwise(0)
-    numbered = buckets.withColumn("starts_burst", starts).withColumn(
-        "burst_no", F.sum("starts_burst").over(by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = (
+        buckets.withColumn("starts_burst", starts)
+        .withColumn(
+            "burst_no", F.sum("starts_burst").over(by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+        .select(F.col("source_ip").alias("a_ip"), F.col("bucket").alias("a_bucket"), "burst_no")
     )
-
-    bursts = numbered.groupBy("source_ip", "burst_no").agg(
+    assigned = per_user.join(
+        numbered, per_user["source_ip"].eqNullSafe(numbered["a_ip"]) & (per_user["bucket"] == numbered["a_bucket"])
+    )
+    bursts = assigned.groupBy("source_ip", "burst_no").agg(
         F.min("first_time").alias("burst_start"),
         F.max("last_time").alias("burst_end"),
         F.sum("attempts").alias("attempts"),
+        F.count_distinct("username").alias("distinct_users"),
     )
-
-    users = failed.where(F.col("username").isNotNull()).select("source_ip", "bucket", "username").distinct()
-    assignment = numbered.select(
-        F.col("source_ip").alias("a_ip"), F.col("bucket").alias("a_bucket"), "burst_no"
-    )
-    users_per_burst = (
-        users.join(
-            assignment,
-            users["source_ip"].eqNullSafe(assignment["a_ip"]) & (users["bucket"] == assignment["a_bucket"]),
-        )
-        .groupBy("source_ip", "burst_no")
-        .agg(F.count_distinct("username").alias("distinct_users"))
-        .withColumnRenamed("source_ip", "u_ip")
-        .withColumnRenamed("burst_no", "u_burst")
-    )
-    joined = bursts.join(
-        users_per_burst,
-        bursts["source_ip"].eqNullSafe(users_per_burst["u_ip"]) & (bursts["burst_no"] == users_per_burst["u_burst"]),
-        "left",
-    )
-    return joined.select(
+    return bursts.select(
         "source_ip",
         "burst_start",
         "burst_end",
         F.col("attempts").cast("long").alias("attempts"),
-        F.coalesce(F.col("distinct_users"), F.lit(0)).cast("long").alias("distinct_users"),
+        F.col("distinct_users").cast("long").alias("distinct_users"),
     )
 
 
@@ -166,16 +159,13 @@ def login_success_after_failures(auth: DataFrame, lookback_minutes: int = 5) ->
         F.unix_micros("event_time").alias("us"),
         is_failed().alias("failure"),
     )
-    rows = rows.withColumn("bucket", F.floor(F.col("us") / F.lit(window_us)).cast("long"))
-    successes = rows.where(~F.col("failure"))
-    failures = rows.where(F.col("failure"))
-    carried = failures.withColumn("bucket", F.col("bucket") + 1)
-    frame = (
-        Window.partitionBy("source_ip", "bucket").orderBy("us").rangeBetween(-window_us, -1)
-    )
-    scored = successes.unionByName(failures).unionByName(carried).withColumn(
-        "prior_failures", F.count(F.when(F.col("failure"), F.lit(1))).over(frame)
+    home = F.floor(F.col("us") / F.lit(window_us)).cast("long")
+    # One scan: a failure is placed in its own bucket and the next one.
+    placed = rows.withColumn(
+        "bucket", F.explode(F.when(F.col("failure"), F.array(home, home + 1)).otherwise(F.array(home)))
     )
+    frame = Window.partitionBy("source_ip", "bucket").orderBy("us").rangeBetween(-window_us, -1)
+    scored = placed.withColumn("prior_failures", F.count(F.when(F.col("failure"), F.lit(1))).over(frame))
     return scored.where(~F.col("failure") & (F.col("prior_failures") >= 1)).select(
         "source_ip",
         "username",
