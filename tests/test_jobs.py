@@ -72,3 +72,37 @@ def test_behaviour_features_match_pandas(spark, sf001):
     assert clustered.select("ip").distinct().count() == len(feats)
     assert clustered.where((F.col("cluster") < 0) | (F.col("cluster") >= 3)).count() == 0
     assert clustered.columns == ["ip", "cluster", *FEATURES]
+
+
+def test_daily_summary_skips_a_topic_whose_cleanup_keeps_failing(spark, sf001, monkeypatch):
+    real = jobs.vacuum_topic
+    calls = {"firewall_events": 0, "api_gateway_logs": 0}
+
+    def flaky(spark_, log, listing, spec, root, now=None, retention_hours=168):
+        if spec.topic == "firewall_events":
+            calls["firewall_events"] += 1
+            raise OSError("storage unavailable")
+        if spec.topic == "api_gateway_logs":
+            calls["api_gateway_logs"] += 1
+            if calls["api_gateway_logs"] == 1:
+                raise OSError("transient")
+        return real(spark_, log, listing, spec, root, now, retention_hours)
+
+    monkeypatch.setattr(jobs, "vacuum_topic", flaky)
+    table = jobs.daily_security_summary(spark, sf001, report_date="2030-01-01")
+    written = {r["log_type"] for r in table.collect() if r["report_date"] == dt.date(2030, 1, 1)}
+    assert written == {"auth_logs", "api_gateway_logs"}
+    assert calls == {"firewall_events": 2, "api_gateway_logs": 2}
+
+
+def test_with_retries_counts_attempts():
+    attempts = []
+
+    def step():
+        attempts.append(1)
+        if len(attempts) < 3:
+            raise RuntimeError("not yet")
+        return "done"
+
+    assert jobs.with_retries(step, retries=2) == "done"
+    assert len(attempts) == 3
