@@ -30,7 +30,7 @@ JOBS = {
             "failed_login_ratio_by_ip top_targeted_usernames credential_stuffing_clusters port_scan_sources "
             "firewall_bytes_by_source threat_action_mix firewall_rule_hits heavy_hitter_sources "
             "api_error_rate_by_endpoint api_latency_percentiles approx_distinct_sources multi_signal_ips "
-            "ip_cross_topic_profile top_offenders_by_total report_by_event_date ip_behavior_clusters "
+            "ip_cross_topic_profile top_offenders_by_total report_by_event_date ip_behavior_clusters detector_incidents "
             "timestamp_quality arrival_delay_histogram duplicate_deliveries payload_defects bronze_quality_gate "
             "offset_continuity daily_report_deltas table_snapshot_files table_history storage_usage_by_table "
             "missing_live_files",

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.functions.event_time import duckdb_with_event_time
+from vigil.operators import alerts
 from vigil.operators import auth as auth_ops
 from vigil.operators import cross, firewall, gateway, lakehouse, quality
 from vigil.operators.behavior import address_features, behavior_clusters
@@ -495,3 +496,32 @@ SELECT topic AS log_type, records AS total, not_object AS malformed,
        CASE WHEN records = 0 OR not_object / records > 0.01 THEN 'failed' ELSE 'passed' END AS status
 FROM ({PAYLOAD_DEFECTS_SQL})
 """
+
+
+def detector_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of Gold windows at or above each detector's alert threshold."""
+    return alerts.detector_incidents(silvers(spark, tables_dir))
+
+
+def _gold_keyed(table: str, flag: str, address: str, detail: str, detector: str, threshold: int) -> str:
+    return f"""
+SELECT '{detector}' AS detector, {address} AS ip, {detail} AS detail, window_start, count(*) AS events
+FROM (SELECT time_bucket(INTERVAL 1 MINUTE, event_time) - to_minutes(i) AS window_start, *
+      FROM {duckdb_with_event_time(table)} CROSS JOIN range(5) r(i) WHERE event_time IS NOT NULL AND {flag})
+GROUP BY ALL HAVING count(*) >= {threshold}
+"""
+
+
+# Incidents as DuckDB states them, with the default thresholds.
+DETECTOR_INCIDENTS_SQL = f"""
+WITH a AS ({_gold_keyed("auth_logs", "status = 'failed'", "source_ip", "CAST(NULL AS VARCHAR)", "brute_force", 5)}
+           UNION ALL
+           {_gold_keyed("firewall_logs", "action = 'blocked'", "source_ip", "threat_level", "firewall_blocked", 10)}
+           UNION ALL
+           {_gold_keyed("gateway_logs", "status >= 400", "client_ip", "endpoint", "api_error", 5)}),
+i AS (SELECT *, epoch_us(window_start) // 60000000
+                - row_number() OVER (PARTITION BY detector, ip, detail ORDER BY window_start) AS island FROM a)
+SELECT detector, ip, detail, min(window_start) AS incident_start,
+       max(window_start) + INTERVAL 5 MINUTE AS incident_end, count(*) AS windows, max(events) AS peak_events
+FROM i GROUP BY detector, ip, detail, island
+"""
