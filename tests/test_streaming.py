@@ -73,3 +73,14 @@ def test_update_mode_upserts_changed_windows(spark, scratch):
     assert sorted(by_ip["c"]) == [1] * 3
     keys = [(r["window_start"], r["source_ip"]) for r in gold.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_latest_serving_snapshot_equals_batch_gold(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from vigil.plans.detectors import gold_brute_force
+    from vigil.plans.streams import serving_latest_snapshot
+
+    latest = serving_latest_snapshot(spark, sf001).where(F.col("detector") == "brute_force")
+    gold = gold_brute_force(spark, sf001)
+    assert rows(latest.select("window_start", "window_end", "ip", "events")) == rows(gold)

@@ -43,7 +43,7 @@ JOBS = {
         (
             streams,
             "gold_stream_brute_force gold_stream_firewall_blocked gold_stream_api_error gold_serving_append "
-            "gold_append_mode gold_update_mode",
+            "gold_append_mode gold_update_mode serving_latest_snapshot",
         ),
     ]
     for name in names.split()

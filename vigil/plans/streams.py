@@ -72,11 +72,7 @@ def common_shape(gold: DataFrame, spec: TopicSpec) -> DataFrame:
     )
 
 
-def gold_serving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the three Gold streams, appending every non-empty micro-batch's
-    full snapshot to the serving tables; return the serving rows."""
-    use_utc(spark)
-    lake = LakePaths(work_dir(spark, "serving"))
+def _serve(spark: SparkSession, tables_dir: str, lake: LakePaths) -> DataFrame:
     serving = ServingSink(path=lake.serving)
     queries = [
         start_gold(
@@ -94,6 +90,29 @@ def gold_serving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [common_shape(serving.read(spark, spec), spec) for spec in ALL_TOPICS])
 
 
+def gold_serving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the three Gold streams, appending every non-empty micro-batch's
+    full snapshot to the serving tables; return the serving rows."""
+    use_utc(spark)
+    return _serve(spark, tables_dir, LakePaths(work_dir(spark, "serving")))
+
+
+def latest_snapshot(serving_rows: DataFrame) -> DataFrame:
+    """The newest snapshot per detector from appended serving rows.
+
+    The newest batch id per detector is a one-row-per-detector aggregate (at
+    most three rows), joined back as a broadcast."""
+    newest = serving_rows.groupBy("detector").agg(F.max("batch_id").alias("batch_id"))
+    return serving_rows.join(F.broadcast(newest), ["detector", "batch_id"]).drop("batch_id")
+
+
+def serving_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a dashboard shows: the newest snapshot of each serving table after
+    the Gold streams caught up (equal to the batch Gold tables)."""
+    use_utc(spark)
+    return latest_snapshot(_serve(spark, tables_dir, LakePaths(work_dir(spark, "serving"))))
+
+
 def gold_append_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the three detectors in append mode (bounded state); return the
     windows emitted as final."""
