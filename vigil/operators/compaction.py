@@ -6,14 +6,17 @@ about ``target_file_bytes`` each, with the same rows, columns and types.
 
 The compacted copy is written to a new folder; the live folder is never
 rewritten in place (a streaming sink's file log would no longer match it).
-Readers move to the new folder in one step: either by reading the returned
-path, or, for a catalog table, by ``ALTER TABLE ... SET LOCATION``, which
-the catalog applies atomically.
+The copy is written under a temporary sibling name and renamed into place
+once the write has committed, so the target folder appears complete or not
+at all (a single rename on HDFS and local disks). On object stores, where a
+folder rename is a copy, point a catalog table at the new folder with
+``ALTER TABLE ... SET LOCATION``, which the catalog applies atomically.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +48,25 @@ def compact(
     whatever the input's file sizes; no row or value is changed.
     """
     n = file_count(total_bytes, target_file_bytes)
-    table.repartition(n).write.mode("errorifexists").parquet(target_path)
+    staging = f"{target_path.rstrip('/')}._writing-{uuid.uuid4().hex[:12]}"
+    table.repartition(n).write.mode("errorifexists").parquet(staging)
+    _rename(table.sparkSession, staging, target_path)
     return target_path
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished folder to its final name with the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    fs = src.getFileSystem(conf)
+    if fs.exists(dst):
+        raise FileExistsError(f"{target} already exists; compaction never replaces a folder")
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def compact_path(
     spark: SparkSession,
     source_path: str,
