@@ -84,3 +84,43 @@ def test_latest_serving_snapshot_equals_batch_gold(spark, sf001):
     latest = serving_latest_snapshot(spark, sf001).where(F.col("detector") == "brute_force")
     gold = gold_brute_force(spark, sf001)
     assert rows(latest.select("window_start", "window_end", "ip", "events")) == rows(gold)
+
+
+def test_replayed_serving_batch_is_not_duplicated(spark, scratch):
+    import datetime as dt
+
+    from vigil.sources.sinks import ServingSink
+
+    sink = ServingSink(path=scratch)
+    t = dt.datetime(2026, 3, 9, 12, 0)
+    snap = spark.createDataFrame(
+        [(t, t + dt.timedelta(minutes=5), "10.0.0.1", 3)],
+        "window_start timestamp, window_end timestamp, source_ip string, failed_attempts bigint",
+    )
+    sink.append(snap, AUTH, 0)
+    sink.append(snap, AUTH, 1)
+    sink.append(snap, AUTH, 1)
+    served = sink.read(spark, AUTH)
+    assert served.count() == 2
+    assert served.columns[-1] == "batch_id"
+
+
+def test_run_together_stops_all_when_one_fails(spark, scratch):
+    import pytest
+
+    good_in = f"{scratch}/good"
+    bad_in = f"{scratch}/bad"
+    spark.range(5).write.parquet(good_in)
+    # A file whose column type contradicts the declared schema, made up for the test.
+    spark.createDataFrame([("x",)], "id string").write.parquet(bad_in)
+    healthy = (
+        spark.readStream.schema("id long").parquet(good_in).writeStream.format("noop")
+        .option("checkpointLocation", f"{scratch}/c1").trigger(processingTime="1 second").start()
+    )
+    failing = (
+        spark.readStream.schema("id long").parquet(bad_in).writeStream.format("parquet")
+        .option("checkpointLocation", f"{scratch}/c2").trigger(availableNow=True).start(f"{scratch}/out")
+    )
+    with pytest.raises(Exception):
+        run_together(spark, [healthy, failing])
+    assert not healthy.isActive and not failing.isActive

@@ -35,7 +35,9 @@ class ServingSink:
     ``properties`` from the caller. Without it the serving table is a Parquet
     table under ``path``, which serves tests and file-based dashboards.
     Each row carries the micro-batch id, so a reader can keep the newest
-    snapshot and a replayed batch is recognisable.
+    snapshot. The Parquet table is partitioned by that id and each batch
+    overwrites only its own partition, so a replayed micro-batch replaces its
+    snapshot instead of adding it twice.
     """
 
     path: str | None = None
@@ -49,12 +51,18 @@ class ServingSink:
             return
         if not self.path:
             raise ValueError("a ServingSink needs jdbc_url or path")
-        rows.write.mode("append").parquet(f"{self.path.rstrip('/')}/{spec.serving_table}")
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{self.path.rstrip('/')}/{spec.serving_table}")
+        )
 
     def read(self, spark: SparkSession, spec: TopicSpec) -> DataFrame:
         if self.jdbc_url:
             return spark.read.jdbc(self.jdbc_url, spec.serving_table, properties=dict(self.properties))
-        return spark.read.parquet(f"{self.path.rstrip('/')}/{spec.serving_table}")
+        table = spark.read.parquet(f"{self.path.rstrip('/')}/{spec.serving_table}")
+        return table.select(*[c for c in table.columns if c != "batch_id"], F.col("batch_id").cast("long"))
 
 
 @dataclass(frozen=True)
