@@ -142,13 +142,16 @@ def classify_payloads(records: DataFrame, spec: TopicSpec) -> DataFrame:
     text = F.col("value").cast("string")
     keys = F.json_object_keys(text)
     strict = _typed_parse(text, spec, single_quotes=False)
-    lenient = _typed_parse(text, spec, single_quotes=True)
-    quoted_wrong = strict.isNull() | (strict[CORRUPT].isNotNull() & lenient[CORRUPT].isNull())
+    # The lenient parse only runs for records the strict parse flags (a few
+    # percent): it tells single-quoted JSON (accepted only leniently) from a
+    # mistyped field (flagged by both).
+    lenient_flag = F.when(strict[CORRUPT].isNotNull(), _typed_parse(text, spec, single_quotes=True)[CORRUPT])
+    quoted_wrong = strict.isNull() | (strict[CORRUPT].isNotNull() & lenient_flag.isNull())
     is_object = keys.isNotNull() & ~quoted_wrong
     fields = F.array(*[F.lit(name) for name in spec.payload_columns])
     missing = is_object & (F.size(F.array_except(fields, keys)) > 0)
     extra = is_object & (F.size(F.array_except(keys, fields)) > 0)
-    mistyped = is_object & lenient[CORRUPT].isNotNull()
+    mistyped = is_object & lenient_flag.isNotNull()
     flagged = records.select(
         "topic",
         (~is_object).alias("not_object"),
@@ -163,7 +166,13 @@ def classify_payloads(records: DataFrame, spec: TopicSpec) -> DataFrame:
 
 def payload_defects(records: DataFrame) -> DataFrame:
     """Per topic: records, non-objects, and objects with missing, extra or
-    mistyped fields. Every topic has a row, even without records."""
+    mistyped fields. Every topic has a row, even without records.
+
+    Each topic is classified in its own pass over its own records, as each
+    topic's Bronze table is read on its own; classifying the three schemas in
+    one pass would put the parses inside conditional branches, where Spark
+    cannot share them between the flags.
+    """
     parts = []
     for spec in ALL_TOPICS:
         flagged = classify_payloads(records.where(F.col("topic") == F.lit(spec.topic)), spec)
