@@ -8,12 +8,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "vigil", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    app_name: str = "vigil",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    rocksdb_state: bool = True,
+) -> SparkSession:
     """Create or reuse a session with the settings every job here assumes.
 
     On a cluster, leave ``master`` unset and let the launcher decide; the
     shuffle width should then follow the data size (AQE coalesces small
-    partitions at run time).
+    partitions and splits skewed ones at run time). ``rocksdb_state`` keeps
+    streaming aggregation state in RocksDB instead of the JVM heap, so large
+    window state spills to disk and is checkpointed incrementally.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -23,6 +33,8 @@ def build_session(app_name: str = "vigil", master: str | None = None, shuffle_pa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
