@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
 
@@ -24,7 +25,7 @@ from vigil.operators.ingest import BRONZE_SCHEMA, bronze_envelope
 from vigil.operators.lakehouse import vacuum_candidates
 from vigil.operators.quality import quality_gate
 from vigil.operators.report import as_report_rows, peak_report
-from vigil.session import use_utc, work_dir
+from vigil.session import checkpoint_root, use_utc, work_dir
 from vigil.sources.broker import TopicSource
 from vigil.sources.sinks import ReportTable, overwrite_snapshot, table_exists
 from vigil.sources.tables import read_silver, read_table, table_path
@@ -78,15 +79,29 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, spec: TopicSpec, gold_p
     )
 
 
+def per_topic(step: Callable[[TopicSpec], T], specs=ALL_TOPICS) -> list[T]:
+    """Run an independent step for each topic concurrently.
+
+    Spark runs jobs submitted from several driver threads side by side, so a
+    topic's small tail stage does not leave the cluster idle. Only steps that
+    write separate tables may run this way.
+    """
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        return list(pool.map(step, specs))
+
+
 def gold_batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recompute the three Gold detector tables from the Silver tables."""
+    """Recompute the three Gold detector tables from the Silver tables
+    (concurrently, one table per topic) and summarise them."""
     use_utc(spark)
     root = work_dir(spark, "gold-refresh")
-    parts = [
-        refresh_gold(spark, read_silver(spark, tables_dir, spec), spec, f"{root}/gold/{spec.detector}_metrics")
-        for spec in ALL_TOPICS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+
+    def refresh(spec: TopicSpec) -> DataFrame:
+        summary = refresh_gold(spark, read_silver(spark, tables_dir, spec), spec, f"{root}/gold/{spec.detector}_metrics")
+        return summary.checkpoint(eager=True)
+
+    checkpoint_root(spark)
+    return reduce(DataFrame.unionByName, per_topic(refresh))
 
 
 # Reports
