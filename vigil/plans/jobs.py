@@ -204,13 +204,13 @@ def hourly_maintenance(spark: SparkSession, tables_dir: str, max_bad_fraction: f
     root = work_dir(spark, "hourly")
     records = TopicSource(path=table_path(tables_dir, "broker_records")).read_batch(spark)
     verdicts = {row["log_type"]: row for row in quality_gate(records, max_bad_fraction).collect()}
-    outcomes = []
-    for spec in ALL_TOPICS:
+
+    def maintain(spec: TopicSpec) -> tuple:
         verdict = verdicts[spec.topic]
         compacted = refreshed = False
         if verdict["status"] == "passed":
             try:
-                with_retries(lambda spec=spec: compact_topic(spark, tables_dir, spec, f"{root}/compacted"), retries=2)
+                with_retries(lambda: compact_topic(spark, tables_dir, spec, f"{root}/compacted"), retries=2)
                 compacted = True
             except Exception:
                 compacted = False
@@ -218,15 +218,16 @@ def hourly_maintenance(spark: SparkSession, tables_dir: str, max_bad_fraction: f
             try:
                 silver = spark.read.schema(spec.silver_schema).parquet(f"{root}/compacted/silver/{spec.topic}")
                 with_retries(
-                    lambda spec=spec, silver=silver: refresh_gold(
-                        spark, silver, spec, f"{root}/gold/{spec.detector}_metrics"
-                    ).collect(),
+                    lambda: refresh_gold(spark, silver, spec, f"{root}/gold/{spec.detector}_metrics").collect(),
                     retries=2,
                 )
                 refreshed = True
             except Exception:
                 refreshed = False
-        outcomes.append((spec.topic, verdict["status"], int(verdict["malformed"]), compacted, refreshed))
+        return (spec.topic, verdict["status"], int(verdict["malformed"]), compacted, refreshed)
+
+    # Topics are independent and write separate tables, so they run side by side.
+    outcomes = per_topic(maintain)
     return spark.createDataFrame(
         outcomes, "log_type string, status string, malformed bigint, compacted boolean, refreshed boolean"
     )
