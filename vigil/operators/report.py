@@ -57,13 +57,16 @@ def peak_report(gold: DataFrame, spec: TopicSpec, report_date: dt.date | str | N
 def as_report_rows(report: DataFrame, spec: TopicSpec) -> DataFrame:
     """Reshape a topic report to the daily report table's columns.
 
-    A missing total becomes 0 and a missing address the text ``'None'``.
+    A missing total becomes 0; a report without an address column gets the
+    text ``'None'``. A NULL address (a NULL peak row) is stored as NULL, as
+    the report table has always held it.
     """
+    top_ip = F.col("top_ip") if "top_ip" in report.columns else F.lit(NO_ROWS_TOP_IP)
     return report.select(
         F.col("report_date").cast("date").alias("report_date"),
         F.lit(spec.topic).alias("log_type"),
         F.coalesce(F.col(spec.total_column).cast("long"), F.lit(0).cast("long")).alias("total"),
-        F.coalesce(F.col("top_ip"), F.lit(NO_ROWS_TOP_IP)).alias("top_ip"),
+        top_ip.alias("top_ip"),
     )
 
 
