@@ -106,3 +106,12 @@ def test_with_retries_counts_attempts():
 
     assert jobs.with_retries(step, retries=2) == "done"
     assert len(attempts) == 3
+
+
+def test_job_outputs_match_sql(spark, sf01):
+    from tests.helpers import duck, duck_rows
+
+    con = duck(sf01)
+    for name in ["gold_batch_refresh", "daily_report_upsert"]:
+        got = rows(getattr(jobs, name)(spark, sf01))
+        assert got == duck_rows(con, getattr(jobs, name.upper() + "_SQL")), name

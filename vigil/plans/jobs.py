@@ -19,12 +19,21 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.event_time import duckdb_with_event_time
 from vigil.operators.compaction import compact_path
 from vigil.operators.detect import detector_rows, gold_table
 from vigil.operators.ingest import BRONZE_SCHEMA, bronze_envelope
 from vigil.operators.lakehouse import vacuum_candidates
 from vigil.operators.quality import quality_gate
 from vigil.operators.report import as_report_rows, peak_report
+from vigil.plans.detectors import (
+    GOLD_API_ERROR_SQL,
+    GOLD_BRUTE_FORCE_SQL,
+    GOLD_FIREWALL_BLOCKED_SQL,
+    REPORT_API_SQL,
+    REPORT_AUTH_SQL,
+    REPORT_FIREWALL_SQL,
+)
 from vigil.session import checkpoint_root, use_utc, work_dir
 from vigil.sources.broker import TopicSource
 from vigil.sources.sinks import ReportTable, overwrite_snapshot, table_exists
@@ -269,3 +278,39 @@ def table_vacuum(
     log = read_table(spark, tables_dir, "table_log")
     listing = read_table(spark, tables_dir, "table_files")
     return vacuum_candidates(log, listing, now, retention_hours)
+
+
+# DuckDB statements of the exact job outputs, over the tables registered as
+# views under their names (report_date is today's date).
+
+def _refresh_sql(detector: str, gold_sql: str, count_column: str, table: str, flag: str) -> str:
+    return (
+        f"SELECT '{detector}' AS detector, count(*) AS gold_rows, "
+        f"CAST(coalesce(sum({count_column}), 0) AS BIGINT) AS count_total, "
+        f"(SELECT count(*) FROM {duckdb_with_event_time(table)} WHERE event_time IS NOT NULL AND {flag}) AS events "
+        f"FROM ({gold_sql})"
+    )
+
+
+GOLD_BATCH_REFRESH_SQL = "\nUNION ALL\n".join(
+    [
+        _refresh_sql("brute_force", GOLD_BRUTE_FORCE_SQL, "failed_attempts", "auth_logs", "status = 'failed'"),
+        _refresh_sql(
+            "firewall_blocked", GOLD_FIREWALL_BLOCKED_SQL, "blocked_connections", "firewall_logs", "action = 'blocked'"
+        ),
+        _refresh_sql("api_error", GOLD_API_ERROR_SQL, "error_count", "gateway_logs", "status >= 400"),
+    ]
+)
+
+DAILY_REPORT_UPSERT_SQL = f"""
+WITH new AS (
+  SELECT report_date, 'auth_logs' AS log_type, total_attempts AS total, top_ip FROM ({REPORT_AUTH_SQL})
+  UNION ALL SELECT report_date, 'firewall_events', total_blocks, top_ip FROM ({REPORT_FIREWALL_SQL})
+  UNION ALL SELECT report_date, 'api_gateway_logs', total_errors, top_ip FROM ({REPORT_API_SQL}))
+SELECT * FROM (SELECT DISTINCT report_date, log_type, total, top_ip FROM daily_reports) d
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.log_type = d.log_type AND n.report_date = d.report_date)
+UNION ALL SELECT * FROM new
+"""
+
+# The daily job ends with the same report table as the upsert.
+DAILY_SECURITY_SUMMARY_SQL = DAILY_REPORT_UPSERT_SQL
