@@ -314,3 +314,22 @@ UNION ALL SELECT * FROM new
 
 # The daily job ends with the same report table as the upsert.
 DAILY_SECURITY_SUMMARY_SQL = DAILY_REPORT_UPSERT_SQL
+
+# Compaction returns exactly the Silver firewall table's rows.
+TABLE_COMPACTION_SQL = "SELECT * FROM firewall_logs"
+
+# The vacuum list at the current time with the 168-hour retention.
+TABLE_VACUUM_SQL = """
+WITH t AS (SELECT DISTINCT table_path FROM table_log),
+last AS (SELECT table_path, path, max({'version': version, 'action': action, 'committed_at': committed_at}) AS l
+         FROM table_log GROUP BY ALL),
+listed AS (SELECT f.path AS full_path, f.size_bytes, f.modified_at, t.table_path,
+                  substr(f.path, length(t.table_path) + 2) AS rel
+           FROM table_files f JOIN t ON starts_with(f.path, t.table_path || '/'))
+SELECT listed.full_path AS path, listed.table_path, listed.size_bytes,
+       CASE WHEN last.l.action = 'remove' THEN 'removed' ELSE 'unreferenced' END AS reason
+FROM listed LEFT JOIN last ON last.table_path = listed.table_path AND last.path = listed.rel
+WHERE NOT regexp_matches(listed.rel, '(^|/)[_.]')
+  AND ((last.l.action = 'remove' AND last.l.committed_at < now() - INTERVAL 168 HOUR)
+       OR (last.path IS NULL AND listed.modified_at < now() - INTERVAL 168 HOUR))
+"""
