@@ -25,6 +25,7 @@ def _make(spark, events):
 
 
 def _events(seed=7, n=400):
+    # Login events made up for the test, with odd rows mixed in.
     rng = random.Random(seed)
     ips = ["10.0.0.1", "10.0.0.2", "10.0.0.3", None]
     users = ["root", "admin", "ÿser", None]

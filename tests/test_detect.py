@@ -16,6 +16,7 @@ def _auth_rows(spark, data):
 
 
 def test_window_edges_and_filter(spark):
+    # Login events made up for the test.
     # An event at exactly 12:05:00 is in the windows starting 12:01..12:05.
     df = _auth_rows(
         spark,

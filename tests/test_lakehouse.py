@@ -11,6 +11,7 @@ TP = "s3a://lake/site-1/bronze/auth_logs"
 
 
 def _log(spark):
+    # A transaction log made up for the test.
     return spark.createDataFrame(
         [
             (TP, 0, D(2026, 3, 1), "add", "a.parquet", 10, True),

@@ -42,6 +42,7 @@ def test_gold_total_is_five_times_kept_rows(spark, items):
     assert gold.where(F.col("failed_attempts") < 1).count() == 0
 
 
+# Payload texts made up for the test, including corrupted and mistyped ones.
 payloads = st.one_of(
     st.none(),
     st.text(max_size=30),

@@ -14,7 +14,7 @@ ONE = {"maxFilesPerTrigger": 1}
 
 
 def _auth(spark, items):
-    """items: (source_ip, 'HH:MM:SS' on 2026-03-09)."""
+    """items: (source_ip, 'HH:MM:SS' on 2026-03-09); events made up for the test."""
     t = dt.datetime(2026, 3, 9)
     data = [(t, t, f"2026-03-09T{hms}Z", "ssh_auth", ip, "u", "failed", 22, "m") for ip, hms in items]
     return spark.createDataFrame(data, AUTH.silver_schema)
