@@ -124,3 +124,23 @@ def test_run_together_stops_all_when_one_fails(spark, scratch):
     with pytest.raises(Exception):
         run_together(spark, [healthy, failing])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_batch_refresh_refuses_a_table_a_live_stream_owns(spark, scratch):
+    import pytest
+
+    from vigil.plans.jobs import refresh_gold
+
+    lake = LakePaths(scratch)
+    landing = f"{scratch}/landing"
+    _deliver(_auth(spark, [("a", "12:00:30")]), landing)
+    live = start_gold(
+        spark, AUTH, landing, lake.gold(AUTH), lake.checkpoint("gold", AUTH), trigger={"processingTime": "1 second"}
+    )
+    try:
+        with pytest.raises(RuntimeError):
+            refresh_gold(spark, _auth(spark, [("b", "12:00:30")]), AUTH, lake.gold(AUTH))
+    finally:
+        live.stop()
+    summary = refresh_gold(spark, _auth(spark, [("b", "12:00:30")]), AUTH, lake.gold(AUTH)).first()
+    assert (summary["gold_rows"], summary["count_total"], summary["events"]) == (5, 5, 1)
