@@ -2,6 +2,7 @@
 
     spark-submit vigil/cli.py gold_brute_force /data/tables --output /data/out/gold_brute_force
     spark-submit vigil/cli.py attack_bursts /data/tables --show 20
+    python vigil/cli.py --list
 
 Without ``--output`` or ``--show`` the result is computed and its row count
 printed. Outputs are written as Parquet and never replace an existing folder.
@@ -50,8 +51,20 @@ JOBS = {
 }
 
 
+def summary(name: str) -> str:
+    """First sentence of a job's docstring."""
+    doc = " ".join((JOBS[name].__doc__ or "").split())
+    return doc.split(". ")[0].rstrip(".") + "."
+
+
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(description="Run a vigil job over a folder of tables.")
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in sorted(JOBS):
+            print(f"{name}: {summary(name)}")
+        return 0
+    parser = argparse.ArgumentParser(description="Run a vigil job over a folder of tables (--list shows the jobs).")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet for each input table")
     parser.add_argument("--output", help="write the result here as Parquet")

@@ -35,11 +35,13 @@ def _gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silvers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The three typed log tables, by topic name."""
     use_utc(spark)
     return {spec.topic: read_silver(spark, tables_dir, spec) for spec in ALL_TOPICS}
 
 
 def broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw topic records of all three topics."""
     use_utc(spark)
     return TopicSource(path=f"{tables_dir.rstrip('/')}/broker_records.parquet").read_batch(spark)
 
@@ -48,30 +50,41 @@ def broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_logins_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed logins and distinct targeted usernames per UTC hour and address."""
     return auth_ops.failed_logins_hourly(_auth(spark, tables_dir))
 
 
 def attack_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split each address's failed logins into bursts separated by quiet gaps of five minutes or
+    more."""
     return auth_ops.attack_bursts(_auth(spark, tables_dir))
 
 
 def credential_stuffing_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed logins and distinct source addresses per username and UTC day."""
     return auth_ops.credential_stuffing_users(_auth(spark, tables_dir))
 
 
 def login_success_after_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful logins preceded by failed logins from the same address in the
+    five minutes before them (the success's own instant excluded)."""
     return auth_ops.login_success_after_failures(_auth(spark, tables_dir))
 
 
 def failed_login_ratio_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed and successful logins per address over the whole log, and the share that failed.
+    Other statuses count in neither."""
     return auth_ops.failed_login_ratio_by_ip(_auth(spark, tables_dir))
 
 
 def top_targeted_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty usernames by failed logins, with how many addresses tried them."""
     return auth_ops.top_targeted_usernames(_auth(spark, tables_dir))
 
 
 def credential_stuffing_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per address that failed a login against a known username: its cluster (the smallest
+    address of its component) and the number of addresses and usernames in that component."""
     return _clusters(_auth(spark, tables_dir))
 
 
@@ -79,22 +92,29 @@ def credential_stuffing_clusters(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def port_scan_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections, distinct destination ports and hosts per source address and tumbling window;
+    scanners touch many ports or hosts in one window."""
     return firewall.port_scan_sources(_firewall(spark, tables_dir))
 
 
 def firewall_bytes_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and bytes per source address and action over the whole log."""
     return firewall.firewall_bytes_by_source(_firewall(spark, tables_dir))
 
 
 def threat_action_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily events and distinct sources by threat level and action."""
     return firewall.threat_action_mix(_firewall(spark, tables_dir))
 
 
 def firewall_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked connections, distinct blocked sources and first/last event time per firewall and
+    rule."""
     return firewall.firewall_rule_hits(_firewall(spark, tables_dir))
 
 
 def heavy_hitter_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty source addresses by event count."""
     return firewall.heavy_hitter_sources(_firewall(spark, tables_dir))
 
 
@@ -102,10 +122,12 @@ def heavy_hitter_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_error_rate_by_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, error responses (status >= 400) and error rate per endpoint and UTC hour."""
     return gateway.api_error_rate_by_endpoint(_gateway(spark, tables_dir))
 
 
 def api_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile response time per endpoint."""
     return gateway.api_latency_percentiles(_gateway(spark, tables_dir))
 
 
@@ -113,22 +135,30 @@ def api_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct addresses per log and sliding 5-minute window."""
     return cross.approx_distinct_sources(silvers(spark, tables_dir))
 
 
 def multi_signal_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses flagged by at least two detectors in the same window."""
     return cross.multi_signal_ips(silvers(spark, tables_dir))
 
 
 def ip_cross_topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address: failed logins, blocked connections and API errors over the whole input, with
+    first and last sighting."""
     return cross.ip_cross_topic_profile(silvers(spark, tables_dir))
 
 
 def top_offenders_by_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per detector, the ten addresses by kept rows, with their busiest 5-minute window (all
+    second keys together)."""
     return cross.top_offenders_by_total(silvers(spark, tables_dir))
 
 
 def report_by_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of event time and log type: kept detector rows and the address with most of them
+    that day (ties to the smallest address, NULL last). Rows with a NULL address count and can win."""
     return cross.report_by_event_date(silvers(spark, tables_dir))
 
 
@@ -136,26 +166,37 @@ def report_by_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timestamp_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed table: rows, NULL event-time texts, unparseable texts, parsed rows and the parsed
+    time range."""
     return quality.timestamp_quality(silvers(spark, tables_dir))
 
 
 def arrival_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per log and delay bucket (broker time minus event time), with whether the bucket lies
+    wholly beyond the topic's lateness allowance."""
     return quality.arrival_delay_histogram(silvers(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed table: rows, distinct payloads, rows repeating a payload and exact copies of whole
+    rows. NULLs compare equal, as in a GROUP BY."""
     return quality.duplicate_deliveries(silvers(spark, tables_dir))
 
 
 def payload_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: records, non-objects, and objects with missing, extra or mistyped fields. Every
+    topic has a row, even without records."""
     return quality.payload_defects(broker_records(spark, tables_dir))
 
 
 def bronze_quality_gate(spark: SparkSession, tables_dir: str, max_bad_fraction: float = 0.01) -> DataFrame:
+    """Pass/fail verdict per topic on malformed payloads."""
     return quality.quality_gate(broker_records(spark, tables_dir), max_bad_fraction)
 
 
 def offset_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: offset range, records, missing offsets inside the range, the next
+    offset to read, and the broker-time range."""
     return quality.offset_continuity(broker_records(spark, tables_dir))
 
 
@@ -163,6 +204,7 @@ def offset_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_report_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn cumulative report totals into per-day increases per log type."""
     use_utc(spark)
     return report_deltas(read_table(spark, tables_dir, "daily_reports").distinct())
 
@@ -180,18 +222,25 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data files of each table's latest version, with the size, version and commit time of the add
+    that made them live."""
     return lakehouse.snapshot_files(_log(spark, tables_dir))
 
 
 def table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per commit: files and bytes added and removed, and whether the commit changed data
+    or only reorganised files."""
     return lakehouse.table_history(_log(spark, tables_dir))
 
 
 def storage_usage_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table: versions, live files and bytes from the log, listed data files and bytes, listed
+    data files that are not live, and log files."""
     return lakehouse.storage_usage_by_table(_log(spark, tables_dir), _listing(spark, tables_dir))
 
 
 def missing_live_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live files of the latest version that storage no longer holds."""
     return lakehouse.missing_live_files(_log(spark, tables_dir), _listing(spark, tables_dir))
 
 
