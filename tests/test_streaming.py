@@ -144,3 +144,16 @@ def test_batch_refresh_refuses_a_table_a_live_stream_owns(spark, scratch):
         live.stop()
     summary = refresh_gold(spark, _auth(spark, [("b", "12:00:30")]), AUTH, lake.gold(AUTH)).first()
     assert (summary["gold_rows"], summary["count_total"], summary["events"]) == (5, 5, 1)
+
+
+def test_empty_micro_batch_writes_nothing(spark, scratch):
+    from vigil.sources.sinks import table_exists
+    from vigil.streaming.layers import GoldSnapshotWriter
+
+    writer = GoldSnapshotWriter(AUTH, f"{scratch}/gold", ServingSink(path=f"{scratch}/serving"))
+    empty = gold_table(_auth(spark, []), AUTH)
+    writer(empty, 0)
+    assert not table_exists(spark, f"{scratch}/gold")
+    assert not table_exists(spark, f"{scratch}/serving/{AUTH.serving_table}")
+    writer(gold_table(_auth(spark, [("a", "12:00:30")]), AUTH), 1)
+    assert spark.read.parquet(f"{scratch}/gold").count() == 5
