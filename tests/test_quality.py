@@ -66,6 +66,7 @@ def test_quality_queries_match_sql(spark, sf01, data_root):
             "daily_report_deltas",
             "payload_defects",
             "bronze_quality_gate",
+            "duplicate_deliveries",
         ]:
             got = rows(getattr(analytics, name)(spark, tables))
             assert got == duck_rows(con, getattr(analytics, name.upper() + "_SQL")), name

@@ -574,3 +574,19 @@ SELECT detector, ip, detail, min(window_start) AS incident_start,
        max(window_start) + INTERVAL 5 MINUTE AS incident_end, count(*) AS windows, max(events) AS peak_events
 FROM i GROUP BY detector, ip, detail, island
 """
+
+
+def _duplicates_sql(log_type: str, table: str, payload: list[str]) -> str:
+    cols = ", ".join(f'"{c}"' for c in payload)
+    return (
+        f"SELECT '{log_type}' AS log_type, r AS rows, p AS distinct_payloads, r - p AS repeated_payloads, "
+        f"r - w AS exact_copies FROM (SELECT (SELECT count(*) FROM {table}) AS r, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table})) AS p, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS w)"
+    )
+
+
+# Repeated deliveries per typed table; DISTINCT compares NULLs as equal.
+DUPLICATE_DELIVERIES_SQL = "\nUNION ALL\n".join(
+    _duplicates_sql(spec.topic, spec.table, spec.payload_columns) for spec in ALL_TOPICS
+)
