@@ -35,7 +35,10 @@ def gold_api_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detector_gold(spark, tables_dir, GATEWAY)
 
 
-def topic_report(spark: SparkSession, tables_dir: str, spec: TopicSpec, report_date: dt.date | str | None = None) -> DataFrame:
+def topic_report(
+    spark: SparkSession, tables_dir: str, spec: TopicSpec, report_date: dt.date | str | None = None
+) -> DataFrame:
+    """A topic's report over the Gold table computed from its typed table."""
     return peak_report(detector_gold(spark, tables_dir, spec), spec, report_date)
 
 
