@@ -157,3 +157,20 @@ def test_empty_micro_batch_writes_nothing(spark, scratch):
     assert not table_exists(spark, f"{scratch}/serving/{AUTH.serving_table}")
     writer(gold_table(_auth(spark, [("a", "12:00:30")]), AUTH), 1)
     assert spark.read.parquet(f"{scratch}/gold").count() == 5
+
+
+def test_service_stops_all_queries_when_one_ends(spark, scratch):
+    from vigil.streaming.layers import serve_until_any_stops
+
+    source = f"{scratch}/in"
+    spark.range(5).write.parquet(source)
+    continuous = (
+        spark.readStream.schema("id long").parquet(source).writeStream.format("noop")
+        .option("checkpointLocation", f"{scratch}/c1").trigger(processingTime="1 second").start()
+    )
+    bounded = (
+        spark.readStream.schema("id long").parquet(source).writeStream.format("noop")
+        .option("checkpointLocation", f"{scratch}/c2").trigger(availableNow=True).start()
+    )
+    serve_until_any_stops(spark, [continuous, bounded])
+    assert not continuous.isActive and not bounded.isActive

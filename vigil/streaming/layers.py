@@ -177,3 +177,24 @@ def run_together(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     for q in pending:
         if q.exception() is not None:
             raise q.exception()
+
+
+def serve_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Keep continuously triggered queries running; when any one of them ends
+    (stopped or failed), stop the others and raise the failure if there is
+    one. This is how a service running one layer's three topic queries
+    behaves: a failed topic takes the layer down for its supervisor to
+    restart from the checkpoints."""
+    try:
+        while all(q.isActive for q in queries):
+            try:
+                spark.streams.awaitAnyTermination(5)
+            finally:
+                spark.streams.resetTerminated()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
