@@ -174,3 +174,27 @@ def test_service_stops_all_queries_when_one_ends(spark, scratch):
     )
     serve_until_any_stops(spark, [continuous, bounded])
     assert not continuous.isActive and not bounded.isActive
+
+
+def test_continuous_lakehouse_reaches_the_batch_gold_tables(spark, sf001, scratch):
+    from vigil.sources.broker import TopicSource
+    from vigil.streaming.service import start_lakehouse
+    from vigil.topics import ALL_TOPICS
+
+    landing = f"{scratch}/landing"
+    records = spark.read.parquet(f"{sf001}/broker_records.parquet")
+    records.write.parquet(landing)
+    lake = LakePaths(f"{scratch}/lake")
+    queries = start_lakehouse(
+        spark, TopicSource(path=landing), lake, trigger={"processingTime": "1 second"}, poll_seconds=0.5
+    )
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    for spec in ALL_TOPICS:
+        silver = spark.read.schema(spec.silver_schema).parquet(lake.silver(spec))
+        assert silver.count() == records.where(f"topic = '{spec.topic}'").count()
+        assert rows(read_gold(spark, spec, lake.gold(spec))) == rows(gold_table(silver, spec)), spec.topic

@@ -3,6 +3,7 @@
     spark-submit vigil/cli.py gold_brute_force /data/tables --output /data/out/gold_brute_force
     spark-submit vigil/cli.py attack_bursts /data/tables --show 20
     python vigil/cli.py --list
+    spark-submit vigil/cli.py serve /lake --kafka broker:9092 --every "1 minute"
 
 Without ``--output`` or ``--show`` the result is computed and its row count
 printed. Outputs are written as Parquet and never replace an existing folder.
@@ -19,6 +20,8 @@ if __package__ in (None, ""):
 
 from vigil.plans import analytics, detectors, ingestion, jobs, streams
 from vigil.session import build_session
+from vigil.sources.broker import TopicSource
+from vigil.streaming.service import serve_lakehouse
 
 JOBS = {
     name: getattr(module, name)
@@ -51,6 +54,22 @@ JOBS = {
 }
 
 
+def serve(argv: list[str]) -> int:
+    """Run the always-on Bronze, Silver and Gold streams until one stops."""
+    parser = argparse.ArgumentParser(prog="vigil serve", description=serve.__doc__)
+    parser.add_argument("root", help="lakehouse folder for tables, serving tables and checkpoints")
+    parser.add_argument("--kafka", help="Kafka bootstrap servers to subscribe to")
+    parser.add_argument("--records", help="folder of broker records in Parquet, when no Kafka is used")
+    parser.add_argument("--every", default="1 minute", help="micro-batch interval")
+    args = parser.parse_args(argv)
+    if not (args.kafka or args.records):
+        parser.error("give --kafka or --records")
+    spark = build_session("vigil-serve")
+    source = TopicSource(path=args.records, kafka_servers=args.kafka)
+    serve_lakehouse(spark, source, args.root, trigger={"processingTime": args.every})
+    return 0
+
+
 def summary(name: str) -> str:
     """First sentence of a job's docstring."""
     doc = " ".join((JOBS[name].__doc__ or "").split())
@@ -64,6 +83,8 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(JOBS):
             print(f"{name}: {summary(name)}")
         return 0
+    if argv[:1] == ["serve"]:
+        return serve(argv[1:])
     parser = argparse.ArgumentParser(description="Run a vigil job over a folder of tables (--list shows the jobs).")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet for each input table")
