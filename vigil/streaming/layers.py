@@ -159,27 +159,30 @@ def start_gold(
     )
 
 
-def run_together(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait for a set of queries; if one fails, stop all and raise its error."""
-    pending = list(queries)
+def run_together(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait for a set of bounded queries to finish; if one fails, stop all
+    and raise its error.
+
+    Only these queries are watched (the session-wide termination signal
+    could carry another job's failure).
+    """
     try:
-        while any(q.isActive for q in pending):
-            spark.streams.awaitAnyTermination(5)
-            spark.streams.resetTerminated()
-            for q in pending:
-                if not q.isActive and q.exception() is not None:
+        while True:
+            for q in queries:
+                if q.exception() is not None:
                     raise q.exception()
+            active = [q for q in queries if q.isActive]
+            if not active:
+                return
+            active[0].awaitTermination(poll_seconds)
     except Exception:
-        for q in pending:
+        for q in queries:
             if q.isActive:
                 q.stop()
         raise
-    for q in pending:
-        if q.exception() is not None:
-            raise q.exception()
 
 
-def serve_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def serve_until_any_stops(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
     """Keep continuously triggered queries running; when any one of them ends
     (stopped or failed), stop the others and raise the failure if there is
     one. This is how a service running one layer's three topic queries
@@ -187,10 +190,11 @@ def serve_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) ->
     restart from the checkpoints."""
     try:
         while all(q.isActive for q in queries):
-            try:
-                spark.streams.awaitAnyTermination(5)
-            finally:
-                spark.streams.resetTerminated()
+            for q in queries:
+                if q.awaitTermination(poll_seconds / len(queries)):
+                    break
+    except Exception:
+        pass
     finally:
         for q in queries:
             if q.isActive:
