@@ -198,3 +198,23 @@ def test_continuous_lakehouse_reaches_the_batch_gold_tables(spark, sf001, scratc
         silver = spark.read.schema(spec.silver_schema).parquet(lake.silver(spec))
         assert silver.count() == records.where(f"topic = '{spec.topic}'").count()
         assert rows(read_gold(spark, spec, lake.gold(spec))) == rows(gold_table(silver, spec)), spec.topic
+
+
+def test_bounded_state_modes_agree_with_batch_when_nothing_is_late(spark, sf001):
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
+    from vigil.plans.streams import common_shape, gold_append_mode, gold_update_mode
+    from vigil.sources.tables import read_silver
+    from vigil.topics import ALL_TOPICS
+
+    batch = reduce(
+        DataFrame.unionByName,
+        [common_shape(gold_table(read_silver(spark, sf001, s), s), s) for s in ALL_TOPICS],
+    )
+    want = rows(batch)
+    assert rows(gold_update_mode(spark, sf001)) == want
+    appended = rows(gold_append_mode(spark, sf001))
+    assert set(appended) <= set(want)
+    assert len(appended) == len(set(appended))
