@@ -112,6 +112,6 @@ def test_job_outputs_match_sql(spark, sf01):
     from tests.helpers import duck, duck_rows
 
     con = duck(sf01)
-    for name in ["gold_batch_refresh", "daily_report_upsert"]:
+    for name in ["gold_batch_refresh", "daily_report_upsert", "vacuum_delete_manifest", "table_vacuum"]:
         got = rows(getattr(jobs, name)(spark, sf01))
         assert got == duck_rows(con, getattr(jobs, name.upper() + "_SQL")), name

@@ -42,7 +42,7 @@ JOBS = {
         (
             jobs,
             "gold_batch_refresh daily_report_upsert daily_security_summary hourly_maintenance table_compaction "
-            "table_vacuum",
+            "table_vacuum vacuum_delete_manifest",
         ),
         (
             streams,

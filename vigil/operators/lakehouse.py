@@ -241,3 +241,49 @@ def parquet_orphan_files(
         .where(~hidden(below_root) & (F.col("modified_at") < cutoff))
         .select("path", "size_bytes", "modified_at")
     )
+
+
+def vacuum_manifest_totals(candidates: DataFrame, topics: list[str], layers=("bronze", "silver")) -> DataFrame:
+    """Per topic and layer: tables with files to delete, files, bytes, and
+    files by reason, from a vacuum's candidate list.
+
+    Tables are recognised by their path ending in ``/<layer>/<topic>``. One
+    global aggregate counts every (topic, layer) pair, so each pair has a row
+    even when nothing is to be deleted.
+    """
+    tagged = candidates.select(
+        "table_path",
+        "size_bytes",
+        "reason",
+        F.regexp_extract("table_path", r"/([^/]+)/([^/]+)$", 1).alias("layer"),
+        F.regexp_extract("table_path", r"/([^/]+)/([^/]+)$", 2).alias("topic"),
+    )
+    pairs = [(topic, layer) for topic in topics for layer in layers]
+    aggs = []
+    for i, (topic, layer) in enumerate(pairs):
+        mine = (F.col("topic") == F.lit(topic)) & (F.col("layer") == F.lit(layer))
+        aggs += [
+            F.count_distinct(F.when(mine, F.col("table_path"))).alias(f"p{i}_tables"),
+            F.count_if(mine).alias(f"p{i}_files"),
+            F.coalesce(F.sum(F.when(mine, F.col("size_bytes"))), F.lit(0)).cast("long").alias(f"p{i}_bytes"),
+            F.count_if(mine & (F.col("reason") == F.lit("removed"))).alias(f"p{i}_removed"),
+            F.count_if(mine & (F.col("reason") == F.lit("unreferenced"))).alias(f"p{i}_unreferenced"),
+        ]
+    totals = tagged.agg(*aggs)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(topic).alias("topic"),
+                    F.lit(layer).alias("layer"),
+                    F.col(f"p{i}_tables").alias("tables"),
+                    F.col(f"p{i}_files").alias("files"),
+                    F.col(f"p{i}_bytes").alias("bytes"),
+                    F.col(f"p{i}_removed").alias("removed_files"),
+                    F.col(f"p{i}_unreferenced").alias("unreferenced_files"),
+                )
+                for i, (topic, layer) in enumerate(pairs)
+            ]
+        )
+    )
+    return totals.select(rows.alias("r")).select("r.*")

@@ -23,7 +23,7 @@ from vigil.functions.event_time import duckdb_with_event_time
 from vigil.operators.compaction import compact_path
 from vigil.operators.detect import detector_rows, gold_table
 from vigil.operators.ingest import BRONZE_SCHEMA, bronze_envelope
-from vigil.operators.lakehouse import vacuum_candidates
+from vigil.operators.lakehouse import vacuum_candidates, vacuum_manifest_totals
 from vigil.operators.quality import quality_gate
 from vigil.operators.report import as_report_rows, peak_report
 from vigil.plans.detectors import (
@@ -333,3 +333,35 @@ WHERE NOT regexp_matches(listed.rel, '(^|/)[_.]')
   AND ((last.l.action = 'remove' AND last.l.committed_at < now() - INTERVAL 168 HOUR)
        OR (last.path IS NULL AND listed.modified_at < now() - INTERVAL 168 HOUR))
 """
+
+
+def vacuum_delete_manifest(
+    spark: SparkSession,
+    tables_dir: str,
+    now: dt.datetime | None = None,
+    retention_hours: int = VACUUM_RETENTION_HOURS,
+) -> DataFrame:
+    """What the daily vacuum hands to the storage's delete tooling: per topic
+    and layer (Bronze, Silver), the tables, files and bytes to delete, and
+    the files by reason."""
+    use_utc(spark)
+    log = read_table(spark, tables_dir, "table_log")
+    listing = read_table(spark, tables_dir, "table_files")
+    candidates = vacuum_candidates(log, listing, now, retention_hours)
+    return vacuum_manifest_totals(candidates, [spec.topic for spec in ALL_TOPICS])
+
+
+# The daily vacuum's hand-off totals, as DuckDB states them.
+VACUUM_DELETE_MANIFEST_SQL = f"""
+WITH c AS ({TABLE_VACUUM_SQL}),
+tagged AS (SELECT *, regexp_extract(table_path, '/([^/]+)/([^/]+)$', 1) AS layer,
+                  regexp_extract(table_path, '/([^/]+)/([^/]+)$', 2) AS topic FROM c),
+pairs AS (SELECT * FROM (VALUES ('auth_logs'), ('firewall_events'), ('api_gateway_logs')) t(topic)
+          CROSS JOIN (VALUES ('bronze'), ('silver')) l(layer))
+SELECT p.topic, p.layer, count(DISTINCT t.table_path) AS tables, count(t.path) AS files,
+       CAST(coalesce(sum(t.size_bytes), 0) AS BIGINT) AS bytes,
+       count(t.path) FILTER (t.reason = 'removed') AS removed_files,
+       count(t.path) FILTER (t.reason = 'unreferenced') AS unreferenced_files
+FROM pairs p LEFT JOIN tagged t ON t.topic = p.topic AND t.layer = p.layer
+GROUP BY p.topic, p.layer
+"""
