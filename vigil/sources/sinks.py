@@ -37,16 +37,20 @@ class ServingSink:
     Each row carries the micro-batch id, so a reader can keep the newest
     snapshot. The Parquet table is partitioned by that id and each batch
     overwrites only its own partition, so a replayed micro-batch replaces its
-    snapshot instead of adding it twice.
+    snapshot instead of adding it twice. ``jdbc_batch_id=False`` leaves the
+    id out of JDBC rows, for serving tables created without that column.
     """
 
     path: str | None = None
     jdbc_url: str | None = None
     properties: dict = field(default_factory=dict)
+    jdbc_batch_id: bool = True
 
     def append(self, df: DataFrame, spec: TopicSpec, batch_id: int) -> None:
         rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if self.jdbc_url:
+            if not self.jdbc_batch_id:
+                rows = rows.drop("batch_id")
             rows.write.jdbc(self.jdbc_url, spec.serving_table, mode="append", properties=dict(self.properties))
             return
         if not self.path:
