@@ -18,6 +18,7 @@ functions here fix the sink to the mode.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,8 +84,8 @@ class GoldUpsertWriter:
                 match = reduce(lambda a, b: a & b, [current[c].eqNullSafe(keys[f"_k_{c}"]) for c in key_cols])
                 kept = current.join(keys, match, "left_anti")
                 merged = kept.unionByName(batch.select(*current.columns))
-            staging = f"{self.gold_path}/_staging/batch={batch_id}"
-            merged.write.mode("overwrite").parquet(staging)
+            staging = f"{self.gold_path}/_staging/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+            merged.write.mode("errorifexists").parquet(staging)
             (
                 spark.read.parquet(staging)
                 .write.mode("overwrite")
