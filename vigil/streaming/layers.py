@@ -188,13 +188,14 @@ def serve_until_any_stops(spark: SparkSession, queries: list[StreamingQuery], po
     one. This is how a service running one layer's three topic queries
     behaves: a failed topic takes the layer down for its supervisor to
     restart from the checkpoints."""
+    unexpected = None
     try:
         while all(q.isActive for q in queries):
             for q in queries:
                 if q.awaitTermination(poll_seconds / len(queries)):
                     break
-    except Exception:
-        pass
+    except Exception as err:
+        unexpected = err
     finally:
         for q in queries:
             if q.isActive:
@@ -202,3 +203,5 @@ def serve_until_any_stops(spark: SparkSession, queries: list[StreamingQuery], po
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
+    if unexpected is not None:
+        raise unexpected
