@@ -3,13 +3,14 @@ report table."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from vigil.operators.report import REPORT_COLUMNS, REPORT_KEY
+from vigil.operators.report import REPORT_COLUMNS, REPORT_KEY, upsert_reports
 from vigil.topics import TopicSpec
 
 
@@ -73,35 +74,51 @@ class ServingSink:
 class ReportTable:
     """The daily report table, keyed by (log_type, report_date).
 
-    Stored as Parquet partitioned by its key. An upsert rewrites only the
-    partitions of the rows it writes (dynamic partition overwrite), so each
-    topic's row replaces the old row for its date in one job commit and every
-    other row is left alone. Re-running an upsert writes the same files.
+    A report table holds about three rows a day, so it is stored as Parquet
+    partitioned by report month. An upsert merges its rows into the current
+    rows of their months (replacing rows with the same key), stages the
+    result under ``_staging`` (ignored by readers) and replaces just those
+    month partitions in one job (dynamic partition overwrite). Other months
+    are not touched, and re-running an upsert writes the same rows.
     """
 
     path: str
 
+    PARTITION = "report_month"
+
     def ensure(self, spark: SparkSession, initial: DataFrame | None = None) -> None:
         """Create the table if absent, from ``initial`` rows or empty."""
         if table_exists(spark, self.path):
             return
         if initial is None:
             initial = spark.createDataFrame([], "report_date date, log_type string, total bigint, top_ip string")
-        self._write(initial.select(*REPORT_COLUMNS).dropDuplicates(REPORT_KEY))
+        self._replace_months(initial.select(*REPORT_COLUMNS).dropDuplicates(REPORT_KEY))
 
-    def _write(self, rows: DataFrame) -> None:
+    def _replace_months(self, rows: DataFrame) -> None:
         (
-            rows.select(*REPORT_COLUMNS)
-            .repartition(*REPORT_KEY)
+            rows.select(*REPORT_COLUMNS, F.date_format("report_date", "yyyy-MM").alias(self.PARTITION))
+            .repartition(self.PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*REPORT_KEY)
+            .partitionBy(self.PARTITION)
             .parquet(self.path)
         )
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace the rows' (log_type, report_date) partitions."""
-        self._write(rows.dropDuplicates(REPORT_KEY))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(*REPORT_COLUMNS)
+        """Insert or replace rows by (log_type, report_date)."""
+        spark = rows.sparkSession
+        staging = f"{self.path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+        # Materialise the new rows once (computing them may be a whole report).
+        rows.select(*REPORT_COLUMNS).dropDuplicates(REPORT_KEY).write.mode("errorifexists").parquet(f"{staging}/new")
+        rows = spark.read.parquet(f"{staging}/new")
+        # The months an upsert touches: a handful of values.
+        months = [r[0] for r in rows.select(F.date_format("report_date", "yyyy-MM")).distinct().collect()]
+        merged = upsert_reports(self.read(spark, months), rows)
+        merged.write.mode("errorifexists").parquet(f"{staging}/merged")
+        self._replace_months(spark.read.parquet(f"{staging}/merged"))
+
+    def read(self, spark: SparkSession, months: list[str] | None = None) -> DataFrame:
+        table = spark.read.parquet(self.path)
+        if months is not None:
+            table = table.where(F.col(self.PARTITION).cast("string").isin(months))
+        return table.select(*REPORT_COLUMNS)
