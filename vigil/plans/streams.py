@@ -20,7 +20,10 @@ from vigil.streaming.layers import LakePaths, run_together, start_gold
 from vigil.streaming.modes import read_gold, start_gold_append, start_gold_update
 from vigil.topics import ALL_TOPICS, AUTH, FIREWALL, GATEWAY, TopicSpec
 
-SOURCE_OPTIONS = {"maxFilesPerTrigger": 1}
+# Bound each micro-batch to this many new files: large enough that a backfill
+# over a table of many files runs in few batches, small enough that one batch
+# never has to hold a whole history.
+SOURCE_OPTIONS = {"maxFilesPerTrigger": 1000}
 
 
 def run_gold_stream(spark: SparkSession, tables_dir: str, spec: TopicSpec, lake: LakePaths) -> DataFrame:
