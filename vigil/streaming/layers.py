@@ -29,6 +29,10 @@ from vigil.topics import TopicSpec
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# New files a Silver or Gold micro-batch takes from its input table at most,
+# unless the caller passes its own options.
+FILES_PER_BATCH = {"maxFilesPerTrigger": 1000}
+
 
 def gold_stream_query_name(gold_path: str) -> str:
     """Name under which the Gold stream maintaining ``gold_path`` runs, so
@@ -85,7 +89,7 @@ def start_silver(
 ) -> StreamingQuery:
     """Parse one topic's Bronze table into its Silver table."""
     reader = spark.readStream.schema(BRONZE_SCHEMA)
-    for k, v in (options or {}).items():
+    for k, v in (FILES_PER_BATCH if options is None else options).items():
         reader = reader.option(k, v)
     bronze = reader.parquet(lake.bronze(spec))
     return (
@@ -127,7 +131,7 @@ class GoldSnapshotWriter:
 
 def silver_stream(spark: SparkSession, spec: TopicSpec, silver_path: str, options: dict | None = None) -> DataFrame:
     reader = spark.readStream.schema(spec.silver_schema)
-    for k, v in (options or {}).items():
+    for k, v in (FILES_PER_BATCH if options is None else options).items():
         reader = reader.option(k, v)
     return reader.parquet(silver_path)
 
