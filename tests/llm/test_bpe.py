@@ -3,10 +3,11 @@ import random
 import sys
 import unicodedata
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.llm.bpe import decode, encode, encode_texts, read_vocabulary
+from vigil.llm.bpe import Encoder, decode, encode, read_vocabulary
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -21,8 +22,10 @@ def library_ids(path, texts):
 
 
 def own_ids(path, texts):
-    ids, starts = encode_texts(texts, read_vocabulary(path))
-    return [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    encoder = Encoder(read_vocabulary(path), max_words=100)
+    encoder.encode(texts[:50])
+    ids, sizes = encoder.encode(texts)
+    return [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] if texts else list(ids)
 
 
 def test_every_character_and_white_space_mix(path):

@@ -13,14 +13,13 @@ executors as one broadcast of a few megabytes.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
@@ -116,55 +115,95 @@ def _take_lists(values: np.ndarray, starts: np.ndarray, order: np.ndarray) -> tu
     return values[np.arange(ends[-1]) + np.repeat(starts[order] - ends[:-1], sizes)], ends
 
 
-def _units(text: str, split: Callable[[str], list[str]]) -> list[str | tuple[str]]:
-    """Parts of a text that can be split into pieces one by one.
+class Numbers(dict):
+    """Numbers keys in order of first use; ``added`` lists the keys since it was last emptied."""
 
-    A single space between other characters always starts a piece. So texts
-    fall apart at their spaces; a string stands for a word with the space before
-    it, a tuple for text as it is. Where a space touches other white space, the
-    text is split into pieces right away.
-    """
-    if SPACE_RUN.search(text) or text[:1].isspace() or text[-1:].isspace():
-        return [(piece,) for piece in split(text)]
-    first, *others = text.split(" ")
-    return [(first,), *others]
+    def __init__(self) -> None:
+        self.added: list[object] = []
 
+    def __missing__(self, key: object) -> int:
+        self.added.append(key)
+        self[key] = number = len(self)
+        return number
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in one array, and each text's first position in it
-    (with the total length at the end)."""
-    split = regex.compile(PIECES).findall
-    names = sorted(vocabulary.special_ids, key=len, reverse=True)
-    special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")")
-    # Numbers in order of first use; special tokens come first.
-    units: defaultdict[str | tuple[str], int] = defaultdict(count().__next__)
-    pieces: defaultdict[str, int] = defaultdict(count().__next__)
-    special_units = [units["special", name] for name in names]
-    used, n_units = [], []
-    for text in texts:
-        n_before = len(used)
-        if any(name in text for name in names):
-            for number, part in enumerate(special.split(text)):
-                used.extend([units["special", part]] if number % 2 else map(units.__getitem__, _units(part, split)))
-        else:
-            used.extend(map(units.__getitem__, _units(text, split)))
-        n_units.append(len(used) - n_before)
 
-    unit_pieces, n_pieces = [], []
-    for unit in list(units)[len(special_units) :]:
-        found = split(unit[0] if isinstance(unit, tuple) else " " + unit)
-        unit_pieces.extend(map(pieces.__getitem__, found))
-        n_pieces.append(len(found))
-    ids, starts = encode_pieces([piece.encode() for piece in pieces], vocabulary)
-    ids, ends = _take_lists(ids, starts, np.array(unit_pieces, dtype=np.int64))
-    special_ids = np.array([vocabulary.special_ids[name] for name in names], dtype=np.int32)
-    starts = np.concatenate([np.arange(len(names)), len(names) + ends[_offsets(n_pieces)]])
-    ids, ends = _take_lists(np.concatenate([special_ids, ids]), starts, np.array(used, dtype=np.int64))
-    return ids, ends[_offsets(n_units)]
+class Encoder:
+    """Encodes texts and remembers the words it has met, up to ``max_words``."""
+
+    def __init__(self, vocabulary: Vocabulary, max_words: int = 400_000) -> None:
+        self.vocabulary, self.max_words = vocabulary, max_words
+        self.split = regex.compile(PIECES).findall
+        self.names = sorted(vocabulary.special_ids, key=len, reverse=True)
+        self.special = regex.compile("(" + "|".join(map(regex.escape, self.names)) + ")")
+        self._forget()
 
+    def _forget(self) -> None:
+        self.units, self.ids, self.ends = Numbers(), np.array([], dtype=np.int32), np.zeros(1, dtype=np.int64)
 
-def _offsets(sizes: list[int]) -> np.ndarray:
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    def _units(self, text: str) -> list[str | tuple[str]]:
+        """Parts of a text that can be split into pieces one by one.
+
+        A single space between other characters always starts a piece. So texts
+        fall apart at their spaces; a string stands for a word with the space
+        before it, a tuple for text as it is. Where a space touches other white
+        space, the text is split into pieces right away.
+        """
+        if SPACE_RUN.search(text) or text[:1].isspace() or text[-1:].isspace():
+            return [(piece,) for piece in self.split(text)]
+        first, *others = text.split(" ")
+        return [(first,), *others]
+
+    def _number(self, text: str) -> np.ndarray:
+        if any(name in text for name in self.names):
+            parts = enumerate(self.special.split(text))
+            units = [unit for i, part in parts for unit in ([("special", part)] if i % 2 else self._units(part))]
+        else:
+            units = self._units(text)
+        return np.fromiter(map(self.units.__getitem__, units), np.int64, len(units))
+
+    def _learn(self) -> None:
+        """Encode the units that are new, each distinct piece once."""
+        pieces, used, n_pieces = Numbers(), [], []
+        for unit in self.units.added:
+            if isinstance(unit, tuple) and len(unit) == 2:
+                found = [unit]
+            else:
+                found = self.split(unit[0] if isinstance(unit, tuple) else " " + unit)
+            used.extend(map(pieces.__getitem__, found))
+            n_pieces.append(len(found))
+        self.units.added = []
+        plain = [b"" if isinstance(piece, tuple) else piece.encode() for piece in pieces]
+        ids, starts = encode_pieces(plain, self.vocabulary)
+        for number, piece in enumerate(pieces):
+            if isinstance(piece, tuple):  # rare: special tokens have no bytes of their own here
+                ids = np.insert(ids, starts[number], self.vocabulary.special_ids[piece[1]])
+                starts[number + 1 :] += 1
+        ids, ends = _take_lists(ids, starts, np.array(used, dtype=np.int64))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends[np.cumsum(n_pieces, dtype=np.int64)]])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the number of ids of each text."""
+        if len(self.units) > self.max_words:
+            self._forget()
+        numbers = [self._number(text) for text in texts]
+        if self.units.added:
+            self._learn()
+        order = np.concatenate([np.array([], dtype=np.int64), *numbers])
+        ids, ends = _take_lists(self.ids, self.ends, order)
+        return ids, np.diff(ends[np.cumsum([0, *map(len, numbers)])])
+
+
+_encoders: dict[int, Encoder] = {}
+
+
+def _encoder(shared: Broadcast[Vocabulary]) -> Encoder:
+    """This worker's encoder for a broadcast vocabulary; it serves all batches."""
+    key = id(shared.value)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(shared.value)
+    return _encoders[key]
 
 
 def encode(spark: SparkSession, text: Column, vocabulary_path: str) -> Column:
@@ -178,8 +217,11 @@ def encode(spark: SparkSession, text: Column, vocabulary_path: str) -> Column:
 
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        values, starts = encode_texts([value or "" for value in texts.to_pylist()], shared.value)
-        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32()))
+        encoder = _encoder(shared)
+        parts = [encoder.encode([v or "" for v in texts[i : i + 512].to_pylist()]) for i in range(0, len(texts), 512)]
+        ends = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in parts)]))
+        values = np.concatenate([np.array([], dtype=np.int32), *(values for values, _ in parts)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
 
     return ids(text)
 
@@ -190,14 +232,21 @@ def decode(spark: SparkSession, ids: Column, vocabulary_path: str) -> Column:
     Bytes that are no valid UTF-8 become U+FFFD and unknown ids nothing. A NULL
     array gives an empty text.
     """
-    shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path).token_bytes)
+    token_bytes = read_vocabulary(vocabulary_path).token_bytes
+    # One more entry, an empty one, for unknown ids.
+    table = [token_bytes.get(i, b"") for i in range(max(token_bytes) + 2)]
+    shared = spark.sparkContext.broadcast(table)
 
     @arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        token = shared.value.get
-        return pa.array(
-            [b"".join([token(i, b"") for i in value or ()]).decode("utf-8", "replace") for value in lists.to_pylist()],
-            pa.string(),
-        )
+        tokens = np.array(shared.value, dtype=object)
+        found = []
+        for start in range(0, len(lists), 512):
+            part = lists[start : start + 512]
+            ids = pc.fill_null(part.flatten(), -1).to_numpy(zero_copy_only=False)
+            known = tokens[np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)].tolist()
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(part), 0).to_pylist()]).tolist()
+            found += [b"".join(known[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        return pa.array(found, pa.string())
 
     return texts(ids)

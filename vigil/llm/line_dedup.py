@@ -38,9 +38,11 @@ def common_lines(
 ) -> DataFrame:
     """``(h1, h2, n_docs, keeper)`` for each line of at least ``min_chars`` characters
     that at least ``min_docs`` documents hold; ``keeper`` is the largest id of these."""
+    # An outer explode: below an inner one, Spark repeats all of this in a filter.
     keys = F.filter(_line_keys(F.col(f"`{text_col}`")), lambda key: F.char_length(key) >= min_chars)
     return (
-        docs.select(F.col(f"`{id_col}`").alias("id"), F.explode(F.array_distinct(keys)).alias("key"))
+        docs.select(F.col(f"`{id_col}`").alias("id"), F.explode_outer(F.array_distinct(keys)).alias("key"))
+        .where(F.col("key").isNotNull())
         .groupBy(*_hashes(F.col("key")))
         .agg(F.count(F.lit(1)).alias("n_docs"), F.max("id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
@@ -73,7 +75,7 @@ def drop_common_lines(
     # Rows that share an id may have different texts, so both name a row.
     row = [F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("text_hash")]
     dropped = (
-        docs.select(*row, F.posexplode(_line_keys(text)).alias("position", "key"))
+        docs.select(*row, F.posexplode_outer(_line_keys(text)).alias("position", "key"))
         .where(F.char_length("key") >= min_chars)
         .select("id", "text_hash", "position", *_hashes(F.col("key")))
         .join(common, ["h1", "h2"])

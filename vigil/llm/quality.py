@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from vigil.llm.text import utf8_texts
+
 #: (log2 of the length in UTF-8 bytes, lowest and highest ratio of compressed to
 #: plain size); limits in between are interpolated. Prose in four languages, at
 #: zstandard level 3, stays just inside.
@@ -121,7 +123,7 @@ def quality(text: Column) -> Column:
     @arrow_udf(FIELDS)
     def measure(texts: pa.Array) -> pa.Array:
         zstd = zstandard.ZstdCompressor(level=LEVEL)
-        found = [judge(value or b"", zstd) for value in texts.cast(pa.binary()).to_pylist()]
+        found = [judge(value, zstd) for value in utf8_texts(texts)]
         kinds = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
         return pa.array(found, pa.struct([(name, kinds[kind]) for name, kind in re.findall(r"(\w+) (\w+)", FIELDS)]))
 

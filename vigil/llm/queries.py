@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, exact_dedup, line_dedup, mixing, quality, sharding, simhash
+from vigil.llm import (
+    bpe,
+    exact_dedup,
+    html_text,
+    license_scan,
+    line_dedup,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from vigil.sources.tables import read_table
 
 SHARDS = [f"shard-{number:03d}" for number in range(256)]
@@ -58,3 +69,22 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
     """Lines before and dropped, and the digest of what is left, for every document."""
     cleaned = line_dedup.drop_common_lines(read_table(spark, tables_dir, "documents"), min_docs=3, min_chars=20)
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_pages(read_table(spark, tables_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that a quarter of the labels is held out from."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice found in the documents."""
+    return license_scan.find_licenses(read_table(spark, tables_dir, "documents"))

@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.text import broadcast_if_small, keep_once
+from vigil.llm.text import broadcast_if_small, keep_once, utf8_texts
 from vigil.operators.components import connected_components, stored
 
 HASH_SEED = 42
@@ -64,36 +64,37 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [fingerprint(text or b"", shingle) for text in batch.column("text").cast(pa.binary()).to_pylist()]
+        found = [fingerprint(text, shingle) for text in utf8_texts(batch.column("text"))]
         yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(found, pa.int64())], ["doc", "print"])
 
 
 @cache
 def _golay_tables() -> tuple[np.ndarray, np.ndarray]:
-    """The syndrome of each 23-bit word, and for each syndrome the error patterns
-    of at most 4 bits that have it: one, or six (-1 where there are fewer)."""
-    words = np.arange(1 << 23, dtype=np.int32)
-    syndromes = words.copy()
+    """The check bits of each 12-bit message, and for each syndrome the error
+    patterns of at most 4 bits that have it: one, or six (-1 where there are fewer)."""
+    checks = np.arange(1 << 12) << 11
     for bit in range(22, 10, -1):
-        syndromes ^= np.where(syndromes >> bit & 1, GOLAY_GENERATOR << (bit - 11), 0).astype(np.int32)
-    near = words[np.bitwise_count(words) <= 4]
-    near = near[np.argsort(syndromes[near], kind="stable")]
-    counts = np.bincount(syndromes[near], minlength=1 << 11)
-    patterns = np.full((1 << 11, counts.max()), -1, dtype=np.int32)
-    patterns[syndromes[near], np.arange(len(near)) - np.repeat(np.cumsum(counts) - counts, counts)] = near
-    return syndromes.astype(np.int16), patterns
+        checks ^= np.where(checks >> bit & 1, GOLAY_GENERATOR << (bit - 11), 0)
+    near = np.array([sum(1 << bit for bit in bits) for n in range(5) for bits in combinations(range(23), n)])
+    syndromes = checks[near >> 11] ^ near & 2047
+    counts = np.bincount(syndromes, minlength=1 << 11)
+    patterns = np.full((1 << 11, counts.max()), -1)
+    order = np.argsort(syndromes, kind="stable")
+    column = np.arange(len(near)) - np.repeat(np.cumsum(counts) - counts, counts)
+    patterns[syndromes[order], column] = near[order]
+    return checks, patterns
 
 
 def fuzzy_keys(prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(keys, prints)`` of every kind of key. Any two fingerprints at a distance
     of at most 4 share a key."""
-    syndromes, patterns = _golay_tables()
+    checks, patterns = _golay_tables()
     bits = prints.astype(np.int64).view(np.uint64)
     words = [(bits >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64) for low, width in SEGMENTS]
     halves = [(word & 2047, word >> 11) for word in words]
     kind = 0
     for fuzzy in range(3):
-        errors = patterns[syndromes[words[fuzzy]]]
+        errors = patterns[checks[words[fuzzy] >> 11] ^ words[fuzzy] & 2047]
         row, column = np.nonzero(errors >= 0)
         index = (words[fuzzy][row] ^ errors[row, column]) >> 11
         exact = [half for other in range(3) if other != fuzzy for half in halves[other]]

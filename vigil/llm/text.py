@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,3 +51,9 @@ def broadcast_if_small(table: DataFrame, max_rows: int) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has at most ``max_rows``
     rows; a larger one is left to a shuffled join."""
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text, empty for NULL. Few are held at a time."""
+    for start in range(0, len(texts), 256):
+        yield from (value or b"" for value in texts.slice(start, 256).cast(pa.binary()).to_pylist())
