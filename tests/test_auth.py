@@ -90,6 +90,19 @@ def test_success_after_failures_matches_brute_force(spark):
     assert mine == sorted(want)
 
 
+def test_successes_of_a_very_busy_address(spark):
+    # Made-up events: one address, all within the same five minutes.
+    rows = spark.range(100_000).selectExpr(
+        "timestamp'2026-03-09 12:00:00' AS kafka_timestamp",
+        "date_format(timestamp_micros(1773057600000000 + id * 1000), \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'\") AS timestamp",
+        "'10.0.0.1' AS source_ip",
+        "'root' AS username",
+        "if(id % 2 = 0, 'failed', 'success') AS status",
+    )
+    found = login_success_after_failures(rows).selectExpr("count(*)", "sum(prior_failures)", "max(prior_failures)").first()
+    assert tuple(found) == (50_000, 50_000 * 50_001 // 2, 50_000)
+
+
 def test_clusters_match_union_find(spark):
     rng = random.Random(3)
     events = []

@@ -13,7 +13,7 @@ so a task only ever holds a few minutes of one address.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -145,30 +145,48 @@ def login_success_after_failures(auth: DataFrame, lookback_minutes: int = 5) ->
     """Successful logins preceded by failed logins from the same address in the
     ``lookback_minutes`` before them (the success's own instant excluded).
 
-    Each success is answered by a range frame over event time. The frame is
-    evaluated per (address, lookback-wide bucket): a bucket's failures are
-    also copied into the next bucket, which then holds every failure any of
-    its successes can look back to. No pairs are formed and no task holds more
-    than two buckets of one address.
+    Per address, in order of time, each success asks twice how many failures
+    came before: at its own time and at the start of its lookback. The
+    difference is its answer, so the work grows with the number of rows only,
+    however busy an address is. Rows are dealt by address and lookback-wide
+    bucket; a failure also goes to the next bucket, which then holds every
+    failure that its successes can look back to.
     """
     window_us = lookback_minutes * MICROS_PER_MINUTE
     rows = timed(auth.where(F.col("source_ip").isNotNull() & (is_failed() | is_success()))).select(
         "source_ip",
-        "username",
+        F.when(is_success(), F.col("username")).alias("username"),
         "event_time",
         F.unix_micros("event_time").alias("us"),
         is_failed().alias("failure"),
     )
-    home = F.floor(F.col("us") / F.lit(window_us)).cast("long")
-    # One scan: a failure is placed in its own bucket and the next one.
+    home = bucket_index("event_time", window_us)
+
+    def place(bucket: Column, at: Column, sign: int) -> Column:
+        return F.struct(bucket.alias("bucket"), at.alias("at"), F.lit(sign).alias("sign"))
+
+    us = F.col("us")
     placed = rows.withColumn(
-        "bucket", F.explode(F.when(F.col("failure"), F.array(home, home + 1)).otherwise(F.array(home)))
+        "place",
+        F.explode(
+            F.when(F.col("failure"), F.array(place(home, us, 0), place(home + 1, us, 0))).otherwise(
+                F.array(place(home, us, 1), place(home, us - window_us, -1))
+            )
+        ),
+    ).select("source_ip", "username", "event_time", "failure", "place.*")
+    earlier = Window.partitionBy("source_ip", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    counted = placed.withColumn("failures", F.count(F.when(F.col("failure"), F.lit(1))).over(earlier))
+    # Successes that are equal in all columns share an answer; each is returned.
+    answers = (
+        counted.where(~F.col("failure"))
+        .groupBy("source_ip", "bucket", "username", "event_time")
+        .agg(F.sum(F.col("sign") * F.col("failures")).alias("total"), F.count_if(F.col("sign") == 1).alias("copies"))
+        .where(F.col("total") > 0)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
     )
-    frame = Window.partitionBy("source_ip", "bucket").orderBy("us").rangeBetween(-window_us, -1)
-    scored = placed.withColumn("prior_failures", F.count(F.when(F.col("failure"), F.lit(1))).over(frame))
-    return scored.where(~F.col("failure") & (F.col("prior_failures") >= 1)).select(
+    return answers.select(
         "source_ip",
         "username",
         F.col("event_time").alias("success_time"),
-        F.col("prior_failures").cast("long").alias("prior_failures"),
+        F.call_function("div", "total", "copies").cast("long").alias("prior_failures"),
     )

@@ -1,17 +1,8 @@
-"""Connected components of the address-username graph of failed logins.
+"""Groups of source addresses that attack the same accounts.
 
-Nodes are source addresses and usernames; a failed login links its address to
-the username it tried. Addresses that share usernames, directly or through
-other addresses, end up in one component: a coordinated group spraying the
-same account list.
-
-Components are found by iterative min-label propagation over DataFrames, as
-a Spark job: each round every username takes the smallest label of its
-addresses and every address the smallest label of its usernames (two
-partial-aggregated group-bys), then labels jump to their label's label,
-which halves chains and keeps the round count near logarithmic. Rounds stop
-when no label changes; lineage is cut by checkpointing into the session's
-checkpoint folder.
+A failed login links its address to the username it tried. Addresses that share
+usernames, directly or through other addresses, form one cluster: a coordinated
+group spraying the same account list.
 """
 
 from __future__ import annotations
@@ -19,66 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def min_label_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Label components of a bipartite graph given as ``edges(left, right)``.
-
-    Returns ``(left, label)`` and ``(right, label)`` where ``label`` is the
-    smallest ``left`` value in the node's component. Each round's labels are
-    checkpointed, so a lost executor recomputes at most one round.
-    """
-    edges = _cut(edges.select("left", "right").distinct())
-    labels = _cut(edges.select("left").distinct().withColumn("label", F.col("left")))
-    while True:
-        right_labels = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-        proposed = edges.join(right_labels, "right").groupBy("left").agg(F.min("label").alias("label"))
-        # Pointer jumping: a label is itself an address; take the label that
-        # address was given, when smaller.
-        jumped = _cut(
-            proposed.alias("p")
-            .join(proposed.alias("q"), F.col("p.label") == F.col("q.left"), "left")
-            .select(F.col("p.left").alias("left"), F.least(F.col("p.label"), F.col("q.label")).alias("label"))
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "left")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    right_labels = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-    return labels, right_labels
+from vigil.operators.components import connected_components, stored
 
 
 def credential_stuffing_clusters(auth: DataFrame) -> DataFrame:
     """One row per address that failed a login against a known username:
     its cluster (the smallest address of its component) and the number of
-    addresses and usernames in that component."""
+    addresses and usernames in that component.
+
+    Nodes are 64-bit hashes of addresses and usernames. Addresses come back in
+    only at the end.
+    """
     failed = auth.where(
         (F.col("status") == F.lit("failed")) & F.col("source_ip").isNotNull() & F.col("username").isNotNull()
     )
-    edges = failed.select(F.col("source_ip").alias("left"), F.col("username").alias("right"))
-    ip_labels, user_labels = min_label_components(edges)
-    ip_counts = ip_labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_ips"))
-    user_counts = user_labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_users"))
-    return (
-        ip_labels.join(ip_counts, "label")
-        .join(user_counts, "label")
-        .select(
-            F.col("left").alias("source_ip"),
-            F.col("label").alias("cluster"),
-            F.col("cluster_ips").cast("long"),
-            F.col("cluster_users").cast("long"),
-        )
+    ends = failed.select(
+        F.xxhash64(F.lit("address"), "source_ip").alias("src"), F.xxhash64(F.lit("username"), "username").alias("dst")
+    )
+    components = connected_components(ends)
+    addresses = stored(
+        failed.select("source_ip", F.xxhash64(F.lit("address"), "source_ip").alias("node"))
+        .distinct()
+        .join(components, "node")
+        .select("source_ip", "component")
+    )
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_nodes"))
+    clusters = stored(
+        addresses.groupBy("component")
+        .agg(F.min("source_ip").alias("cluster"), F.count(F.lit(1)).alias("cluster_ips"))
+        .join(sizes, "component")
+    )
+    return addresses.join(clusters, "component").select(
+        "source_ip",
+        "cluster",
+        F.col("cluster_ips").cast("long"),
+        (F.col("cluster_nodes") - F.col("cluster_ips")).cast("long").alias("cluster_users"),
     )
