@@ -27,6 +27,13 @@ def test_payload_classification(spark):
         "{" + FULL + ',"port":3000000000}': (False, False, False, True, False),
         '{"Port":22}': (False, True, True, False, False),
         "{'port':22}": (True, False, False, False, False),
+        "{'port':'x'}": (True, False, False, False, False),
+        '{"port":22,"message":"a\tb"}': (True, False, False, False, False),
+        "{" + FULL + ',"port":22} trailing': (True, False, False, False, False),
+        "{" + FULL + ',"port":22}{"port":22}': (True, False, False, False, False),
+        "{" + FULL + ',"port":22},{"port":22}': (True, False, False, False, False),
+        "{" + FULL + ',"port":22}] x': (True, False, False, False, False),
+        " {" + FULL + ',"port":22}\n': (False, False, False, False, True),
         '{"port":': (True, False, False, False, False),
         "[1]": (True, False, False, False, False),
         "null": (True, False, False, False, False),

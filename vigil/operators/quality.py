@@ -122,36 +122,34 @@ def duplicate_deliveries(silvers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _typed_parse(text: F.Column, spec: TopicSpec, single_quotes: bool) -> F.Column:
+def _typed_parse(text: F.Column, spec: TopicSpec) -> F.Column:
     schema = StructType(list(spec.payload.fields) + [StructField(CORRUPT, StringType(), True)])
-    return F.from_json(
-        text,
-        schema,
-        {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true" if single_quotes else "false"},
-    )
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def _is_one_json_value(text: F.Column) -> F.Column:
+    """Whether the text is one valid JSON value with nothing after it. The parser
+    stops at the end of a value, so the text is read as the first item of an array
+    whose second item must then be found."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.get(items, F.lit(1)) == F.lit("end"), F.lit(False))
 
 
 def classify_payloads(records: DataFrame, spec: TopicSpec) -> DataFrame:
     """Add payload classification flags to one topic's broker records.
 
-    ``not_object``: NULL, blank, not JSON, JSON other than an object, or
-    JSON written with single quotes. Among objects: ``missing_field`` lacks a
+    ``not_object``: NULL, blank, not valid JSON (single quotes, raw control
+    characters and text after the object included), or JSON other than an object. Among objects: ``missing_field`` lacks a
     schema field (exact name), ``extra_field`` has a field outside the schema,
     ``mistyped`` has a schema field whose value does not fit its type.
     """
     text = F.col("value").cast("string")
     keys = F.json_object_keys(text)
-    strict = _typed_parse(text, spec, single_quotes=False)
-    # The lenient parse only runs for records the strict parse flags (a few
-    # percent): it tells single-quoted JSON (accepted only leniently) from a
-    # mistyped field (flagged by both).
-    lenient_flag = F.when(strict[CORRUPT].isNotNull(), _typed_parse(text, spec, single_quotes=True)[CORRUPT])
-    quoted_wrong = strict.isNull() | (strict[CORRUPT].isNotNull() & lenient_flag.isNull())
-    is_object = keys.isNotNull() & ~quoted_wrong
+    is_object = keys.isNotNull() & _is_one_json_value(text)
     fields = F.array(*[F.lit(name) for name in spec.payload_columns])
     missing = is_object & (F.size(F.array_except(fields, keys)) > 0)
     extra = is_object & (F.size(F.array_except(keys, fields)) > 0)
-    mistyped = is_object & lenient_flag.isNotNull()
+    mistyped = is_object & _typed_parse(text, spec)[CORRUPT].isNotNull()
     flagged = records.select(
         "topic",
         (~is_object).alias("not_object"),
