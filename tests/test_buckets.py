@@ -28,3 +28,9 @@ def test_buckets_are_utc_whatever_the_session_zone(spark):
         (dt.date(2026, 3, 9), us(2026, 3, 9, 0, 0), us(2026, 3, 9, 0, 0)),
     ]
 
+
+
+def test_last_microsecond_of_a_distant_day(spark):
+    times = spark.sql("SELECT timestamp_micros(253402300799999999) AS t UNION ALL SELECT timestamp_micros(-1)")
+    days = [r[0] for r in times.select(utc_date("t").cast("string")).collect()]
+    assert days == ["9999-12-31", "1969-12-31"]

@@ -24,7 +24,9 @@ def floor_to(ts: Column | str, micros: int) -> Column:
 
 def bucket_index(ts: Column | str, micros: int) -> Column:
     """Index of the ``micros``-wide bucket holding a timestamp."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(micros)).cast("long")
+    us = F.unix_micros(_col(ts))
+    # Whole numbers only: as a double, microseconds far from the epoch get rounded.
+    return F.call_function("div", us - F.pmod(us, F.lit(micros)), F.lit(micros)).cast("long")
 
 
 def utc_hour(ts: Column | str) -> Column:
