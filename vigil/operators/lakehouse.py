@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -190,7 +191,9 @@ def sink_live_files(spark, table_path: str) -> DataFrame | None:
     try:
         lines = spark.read.text(log_glob)
         lines.schema
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     entries = lines.where(F.col("value").startswith("{")).select(
         F.from_json("value", "path string, action string").alias("e")

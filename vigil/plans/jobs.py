@@ -10,6 +10,7 @@ brought to the driver to decide what runs next; data stays in Spark.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -43,6 +44,8 @@ from vigil.topics import ALL_TOPICS, FIREWALL, VACUUM_RETENTION_HOURS, TopicSpec
 
 T = TypeVar("T")
 
+logger = logging.getLogger(__name__)
+
 
 def with_retries(step: Callable[[], T], retries: int, delay_seconds: float = 0.0) -> T:
     """Run ``step``; on failure run it again up to ``retries`` more times."""
@@ -192,6 +195,7 @@ def daily_security_summary(
         try:
             with_retries(run_topic, retries=1)
         except Exception as err:
+            logger.exception("%s: daily clean-up or report failed", spec.topic)
             failures.append((spec.topic, err))
     result = table.read(spark)
     if failures and len(failures) == len(ALL_TOPICS):
@@ -222,7 +226,7 @@ def hourly_maintenance(spark: SparkSession, tables_dir: str, max_bad_fraction: f
                 with_retries(lambda: compact_topic(spark, tables_dir, spec, f"{root}/compacted"), retries=2)
                 compacted = True
             except Exception:
-                compacted = False
+                logger.exception("%s: compaction failed", spec.topic)
         if compacted:
             try:
                 silver = spark.read.schema(spec.silver_schema).parquet(f"{root}/compacted/silver/{spec.topic}")
@@ -232,7 +236,7 @@ def hourly_maintenance(spark: SparkSession, tables_dir: str, max_bad_fraction: f
                 )
                 refreshed = True
             except Exception:
-                refreshed = False
+                logger.exception("%s: Gold refresh failed", spec.topic)
         return (spec.topic, verdict["status"], int(verdict["malformed"]), compacted, refreshed)
 
     # Topics are independent and write separate tables, so they run side by side.

@@ -50,14 +50,17 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there; it is read from the session. Only
-    when nothing is configured (a laptop, a test) is a private one created.
+    A cluster names a shared folder there; it is read from the session. Where
+    nothing is configured, a local session (a laptop, a test) gets a private
+    folder. On a cluster that is an error: executors would write to their own disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and (not sc.master.startswith("local") or sc.master.startswith("local-cluster")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="vigil-checkpoints-")
     sc.setCheckpointDir(configured)
