@@ -1,7 +1,7 @@
 import datetime as dt
 
 from tests.helpers import duck, duck_rows, rows
-from vigil.operators.lakehouse import snapshot_files, vacuum_candidates
+from vigil.operators.lakehouse import restore_points, snapshot_files, vacuum_candidates
 from vigil.plans import analytics
 
 D = dt.datetime
@@ -79,3 +79,26 @@ def test_parquet_orphans_are_unlogged_old_files(spark, scratch):
     found = [r["path"].rsplit("/", 1)[-1] for r in parquet_orphan_files(spark, table).collect()]
     assert found == ["part-99998-leftover.parquet"]
     assert parquet_orphan_files(spark, source).count() == 0
+
+
+def test_restore_points_follow_each_file(spark):
+    log = _log(spark).union(
+        spark.createDataFrame(
+            [
+                (TP, 5, D(2026, 3, 15), "remove", "c.parquet", 30, True),
+                (TP, 5, D(2026, 3, 15), "add", "c.parquet", 31, True),  # replaced in one commit: stays
+                (TP, 7, D(2026, 3, 16), "remove", "c.parquet", 31, True),
+                (TP, 8, D(2026, 3, 17), "add", "a.parquet", 10, True),  # comes back
+            ],
+            LOG,
+        )
+    )
+    listing = spark.createDataFrame([(f"{TP}/{name}.parquet", D(2026, 3, 1), 1) for name in "bc"], FILES)
+    assert rows(restore_points(log, listing).drop("table_path", "committed_at")) == [
+        (0, 2, 1, False),
+        (1, 2, 0, True),
+        (2, 1, 0, True),
+        (5, 1, 0, True),
+        (7, 0, 0, True),
+        (8, 1, 1, False),
+    ]

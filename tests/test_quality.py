@@ -2,9 +2,9 @@ import datetime as dt
 
 from tests.helpers import duck, duck_rows, rows
 from vigil.operators.ingest import BROKER_SCHEMA
-from vigil.operators.quality import classify_payloads, quality_gate
-from vigil.plans import analytics
-from vigil.topics import AUTH
+from vigil.operators.quality import classify_payloads, first_deliveries, ingestion_backlog, quality_gate
+from vigil.plans import analytics, jobs
+from vigil.topics import ALL_TOPICS, AUTH
 
 T = dt.datetime(2026, 3, 9, 12, 0)
 FULL = '"timestamp":"t","event_type":"ssh_auth","source_ip":"1.2.3.4","username":"u","status":"failed","message":"m"'
@@ -101,3 +101,34 @@ def test_duplicate_deliveries_counts(spark):
     a = got["auth_logs"]
     assert (a["rows"], a["distinct_payloads"], a["repeated_payloads"], a["exact_copies"]) == (5, 2, 3, 1)
     assert got["firewall_events"]["rows"] == 0
+
+
+def _deliveries(spark, times):
+    """Log rows made up for the test: (arrival, load, username), seconds after ``T``."""
+    seconds = dt.timedelta(seconds=1)
+    data = [(T + a * seconds, T + b * seconds, None, None, None, user, None, None, None) for a, b, user in times]
+    return spark.createDataFrame(data, AUTH.silver_schema)
+
+
+def test_first_delivery_of_each_payload_stays(spark):
+    silver = _deliveries(
+        spark, [(5, 6, "u"), (1, 9, "u"), (1, 8, "u"), (1, 8, "u"), (3, 3, "U"), (2, 2, "u "), (4, 4, None), (4, 4, None)]
+    )
+    cleaned = first_deliveries(silver, AUTH)
+    assert cleaned.schema.names == silver.schema.names
+    expected = _deliveries(spark, [(1, 8, "u"), (3, 3, "U"), (2, 2, "u "), (4, 4, None), (4, 4, None)])
+    assert rows(cleaned) == rows(expected)
+    assert rows(first_deliveries(cleaned, AUTH)) == rows(expected)
+
+
+def test_backlog_counts_whole_minutes(spark):
+    empty = {spec.topic: spark.createDataFrame([], spec.silver_schema) for spec in ALL_TOPICS}
+    silvers = empty | {AUTH.topic: _deliveries(spark, [(0, 60, "u"), (59, 300, "u"), (59, 300, "u"), (130, 100, None)])}
+    minutes = [(r.minute, r.arrived, r.loaded, r.waiting) for r in ingestion_backlog(silvers).orderBy("minute").collect()]
+    minute = dt.timedelta(minutes=1)
+    assert minutes == [(T, 3, 0, 3), (T + minute, 0, 2, 1), (T + 2 * minute, 1, 0, 2), (T + 5 * minute, 0, 2, 0)]
+
+
+def test_deduplicated_table_equals_sql(spark, sf01):
+    expected = duck_rows(duck(sf01), jobs.SILVER_DEDUPLICATE_SQL)
+    assert expected and rows(jobs.silver_deduplicate(spark, sf01)) == expected

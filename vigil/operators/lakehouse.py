@@ -17,7 +17,7 @@ import datetime as dt
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.topics import VACUUM_RETENTION_HOURS
@@ -144,6 +144,43 @@ def missing_live_files(log: DataFrame, listing: DataFrame) -> DataFrame:
     return live.join(listed, "full_path", "left_anti").select("table_path", "path", "added_version", "size_bytes")
 
 
+def restore_points(log: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per table and version: its files, those that storage no longer holds, and
+    whether the version can still be read (no file is missing).
+
+    A file belongs to a version when its last action up to then is an add; a
+    version that both removes and adds it has it. Only the versions at which a
+    file comes or goes are looked at, and a running sum per table carries the
+    counts on, so files are never paired with all versions.
+    """
+    states = log.groupBy("table_path", "path", "version").agg(
+        F.max((F.col("action") == F.lit("add")).cast("int")).alias("there")
+    )
+    by_file = Window.partitionBy("table_path", "path").orderBy("version")
+    changes = states.withColumn("change", F.col("there") - F.lag("there", 1, 0).over(by_file)).where("change != 0")
+    listed = listing.select(F.col("path").alias("full_path"), F.lit(True).alias("listed")).distinct()
+    changes = changes.withColumn("full_path", F.concat("table_path", F.lit("/"), "path")).join(listed, "full_path", "left")
+    commits = log.select("table_path", "version", "committed_at", F.lit(0).alias("change"), F.lit(0).alias("missing"))
+    moves = changes.select(
+        "table_path",
+        "version",
+        F.lit(None).cast("timestamp").alias("committed_at"),
+        "change",
+        F.when(F.col("listed").isNull(), F.col("change")).otherwise(0).alias("missing"),
+    )
+    per_version = commits.unionByName(moves).groupBy("table_path", "version").agg(
+        F.max("committed_at").alias("committed_at"), F.sum("change").alias("change"), F.sum("missing").alias("missing")
+    )
+    so_far = Window.partitionBy("table_path").orderBy("version")
+    return per_version.select(
+        "table_path",
+        "version",
+        "committed_at",
+        F.sum("change").over(so_far).alias("files"),
+        F.sum("missing").over(so_far).alias("missing_files"),
+    ).withColumn("readable", F.col("missing_files") == 0)
+
+
 def vacuum_candidates(
     log: DataFrame,
     listing: DataFrame,

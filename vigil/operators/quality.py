@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from vigil.functions.buckets import MICROS_PER_MINUTE, floor_to
 from vigil.functions.event_time import event_time
 from vigil.topics import ALL_TOPICS, TopicSpec
 
@@ -122,6 +123,47 @@ def duplicate_deliveries(silvers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def first_deliveries(silver: DataFrame, spec: TopicSpec) -> DataFrame:
+    """``silver`` with one row per distinct payload: its first delivery, by broker
+    time and then load time.
+
+    NULLs compare equal. Rows without any payload value come from unreadable
+    records, which can't be told apart, so all of them stay.
+    """
+    payload = spec.payload_columns
+    unreadable = F.coalesce(*[F.col(name).cast("string") for name in payload]).isNull()
+    first = F.min(F.struct("kafka_timestamp", "ingestion_timestamp")).alias("first")
+    cleaned = silver.where(~unreadable).groupBy(*payload).agg(first).select("first.*", *payload)
+    return cleaned.select(*silver.columns).unionByName(silver.where(unreadable))
+
+
+def ingestion_backlog(silvers: dict[str, DataFrame]) -> DataFrame:
+    """Per log and UTC minute with any traffic: records that arrived at the broker,
+    records loaded, and those still waiting at the minute's end.
+
+    The running sum takes one row per log and minute, so its size depends on the
+    time covered and not on the number of records.
+    """
+    logs = [
+        silvers[spec.topic].select(F.lit(spec.topic).alias("log_type"), "kafka_timestamp", "ingestion_timestamp")
+        for spec in ALL_TOPICS
+    ]
+    moves = reduce(DataFrame.unionByName, logs).select(
+        "log_type",
+        F.explode(
+            F.array(
+                F.struct(F.col("kafka_timestamp").alias("at"), F.lit(True).alias("arrival")),
+                F.struct(F.col("ingestion_timestamp").alias("at"), F.lit(False).alias("arrival")),
+            )
+        ).alias("move"),
+    )
+    minutes = moves.groupBy("log_type", floor_to("move.at", MICROS_PER_MINUTE).alias("minute")).agg(
+        F.count_if("move.arrival").alias("arrived"), F.count_if(~F.col("move.arrival")).alias("loaded")
+    )
+    so_far = Window.partitionBy("log_type").orderBy("minute")
+    return minutes.withColumn("waiting", F.sum(F.col("arrived") - F.col("loaded")).over(so_far))
+
+
 def _typed_parse(text: F.Column, spec: TopicSpec) -> F.Column:
     schema = StructType(list(spec.payload.fields) + [StructField(CORRUPT, StringType(), True)])
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})

@@ -12,7 +12,9 @@ from vigil.operators import auth as auth_ops
 from vigil.operators import cross, firewall, gateway, lakehouse, quality
 from vigil.operators.behavior import address_features, behavior_clusters
 from vigil.operators.graph import credential_stuffing_clusters as _clusters
+from vigil.operators.intrusions import intrusion_chains as _intrusions
 from vigil.operators.report import report_deltas
+from vigil.operators.threats import threat_feed_matches as _threats
 from vigil.session import use_utc
 from vigil.sources.broker import TopicSource
 from vigil.sources.tables import read_silver, read_table
@@ -194,6 +196,12 @@ def bronze_quality_gate(spark: SparkSession, tables_dir: str, max_bad_fraction:
     return quality.quality_gate(broker_records(spark, tables_dir), max_bad_fraction)
 
 
+def ingestion_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records arrived, loaded and still waiting per log and minute, to see when loading fell
+    behind."""
+    return quality.ingestion_backlog(silvers(spark, tables_dir))
+
+
 def offset_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: offset range, records, missing offsets inside the range, the next
     offset to read, and the broker-time range."""
@@ -244,6 +252,27 @@ def missing_live_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lakehouse.missing_live_files(_log(spark, tables_dir), _listing(spark, tables_dir))
 
 
+def table_restore_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each table, with its files, those missing from storage, and whether it can
+    still be read or restored."""
+    return lakehouse.restore_points(_log(spark, tables_dir), _listing(spark, tables_dir))
+
+
+# Across the logs
+
+
+def threat_feed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses of the three logs that a network of the threat feed held at the time, with their
+    events and first and last sighting."""
+    return _threats(silvers(spark, tables_dir), read_table(spark, tables_dir, "threat_feed"))
+
+
+def intrusion_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful logins within an hour after blocked connections and failed logins from the same
+    address, with the API requests of the hour that followed."""
+    return _intrusions(silvers(spark, tables_dir))
+
+
 # DuckDB statements of what the exact queries return, over the tables
 # registered as views under their names.
 
@@ -590,3 +619,70 @@ def _duplicates_sql(log_type: str, table: str, payload: list[str]) -> str:
 DUPLICATE_DELIVERIES_SQL = "\nUNION ALL\n".join(
     _duplicates_sql(spec.topic, spec.table, spec.payload_columns) for spec in ALL_TOPICS
 )
+
+INGESTION_BACKLOG_SQL = """
+WITH r AS (SELECT 'auth_logs' AS log_type, kafka_timestamp AS a, ingestion_timestamp AS l FROM auth_logs
+           UNION ALL SELECT 'firewall_events', kafka_timestamp, ingestion_timestamp FROM firewall_logs
+           UNION ALL SELECT 'api_gateway_logs', kafka_timestamp, ingestion_timestamp FROM gateway_logs),
+m AS (SELECT log_type, date_trunc('minute', a) AS minute, 1 AS arrived, 0 AS loaded FROM r
+      UNION ALL SELECT log_type, date_trunc('minute', l), 0, 1 FROM r),
+c AS (SELECT log_type, minute, CAST(sum(arrived) AS BIGINT) AS arrived, CAST(sum(loaded) AS BIGINT) AS loaded
+      FROM m GROUP BY ALL)
+SELECT *, CAST(sum(arrived - loaded) OVER (PARTITION BY log_type ORDER BY minute) AS BIGINT) AS waiting FROM c
+"""
+
+TABLE_RESTORE_POINTS_SQL = """
+WITH v AS (SELECT table_path, version, max(committed_at) AS committed_at FROM table_log GROUP BY ALL),
+f AS (SELECT v.table_path, v.version, l.path, max({'version': l.version, 'there': l.action = 'add'}).there AS there
+      FROM v JOIN table_log l ON l.table_path = v.table_path AND l.version <= v.version GROUP BY ALL),
+c AS (SELECT f.table_path, f.version, count(*) AS files,
+             count(*) FILTER (f.table_path || '/' || f.path NOT IN (SELECT path FROM table_files)) AS missing_files
+      FROM f WHERE there GROUP BY ALL)
+SELECT v.table_path, v.version, v.committed_at, coalesce(files, 0) AS files,
+       coalesce(missing_files, 0) AS missing_files, coalesce(missing_files, 0) = 0 AS readable
+FROM v LEFT JOIN c USING (table_path, version)
+"""
+
+
+def _number_sql(address: str) -> str:
+    parts = [f"CAST(split_part({address}, '.', {i}) AS BIGINT) * {256 ** (4 - i)}" for i in range(1, 5)]
+    return f"({' + '.join(parts)})"
+
+
+_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_ADDRESS = rf"{_OCTET}(\.{_OCTET}){{3}}"
+
+THREAT_FEED_MATCHES_SQL = f"""
+WITH e AS (SELECT 'auth_logs' AS log_type, source_ip AS ip, event_time FROM {_AUTH_T}
+           UNION ALL SELECT 'firewall_events', source_ip, event_time FROM {_FIREWALL_T}
+           UNION ALL SELECT 'api_gateway_logs', client_ip, event_time FROM {_GATEWAY_T}),
+a AS (SELECT ip, {_number_sql("ip")} AS number
+      FROM (SELECT DISTINCT ip FROM e WHERE regexp_full_match(ip, '{_ADDRESS}'))),
+n AS (SELECT *, {_number_sql("split_part(network, '/', 1)")} AS number,
+             CASE WHEN contains(network, '/') THEN CAST(split_part(network, '/', 2) AS INTEGER) ELSE 32 END AS bits
+      FROM (SELECT * FROM threat_feed WHERE regexp_full_match(network, '{_ADDRESS}(/(3[0-2]|[12]?[0-9]))?'))),
+h AS (SELECT a.ip, n.* FROM a JOIN n ON a.number >> (32 - n.bits) = n.number >> (32 - n.bits)),
+r AS (SELECT row_number() OVER () AS rid, * FROM e WHERE event_time IS NOT NULL),
+m AS (SELECT r.log_type, r.ip, r.event_time, h.indicator_id, h.network, h.category
+      FROM r JOIN h ON r.ip = h.ip AND h.listed_at <= r.event_time::TIMESTAMPTZ
+                   AND (h.delisted_at IS NULL OR r.event_time::TIMESTAMPTZ < h.delisted_at)
+      QUALIFY row_number() OVER (PARTITION BY r.rid ORDER BY h.bits DESC, h.indicator_id) = 1)
+SELECT log_type, ip, indicator_id, network, category, count(*) AS events,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM m GROUP BY ALL
+"""
+
+INTRUSION_CHAINS_SQL = f"""
+WITH s AS (SELECT row_number() OVER () AS rid, source_ip, username, event_time AS t FROM {_AUTH_T}
+           WHERE event_time IS NOT NULL AND status = 'success' AND source_ip IS NOT NULL),
+b AS (SELECT rid, count(*) AS n FROM s JOIN {_FIREWALL_T} e ON e.source_ip = s.source_ip AND e.action = 'blocked'
+       AND e.event_time >= t - INTERVAL 1 HOUR AND e.event_time < t GROUP BY rid),
+f AS (SELECT rid, count(*) AS n FROM s JOIN {_AUTH_T} e ON e.source_ip = s.source_ip AND e.status = 'failed'
+       AND e.event_time >= t - INTERVAL 1 HOUR AND e.event_time < t GROUP BY rid),
+g AS (SELECT rid, count(*) AS n, count(*) FILTER (e.status >= 400) AS errors
+      FROM s JOIN {_GATEWAY_T} e ON e.client_ip = s.source_ip
+       AND e.event_time >= t AND e.event_time < t + INTERVAL 1 HOUR GROUP BY rid)
+SELECT s.source_ip, s.username, t AS login_time, b.n AS blocked_before, f.n AS failed_before,
+       coalesce(g.n, 0) AS requests_after, coalesce(g.errors, 0) AS errors_after
+FROM s JOIN b USING (rid) JOIN f USING (rid) LEFT JOIN g USING (rid)
+"""

@@ -25,7 +25,7 @@ from vigil.operators.compaction import compact_path
 from vigil.operators.detect import detector_rows, gold_table
 from vigil.operators.ingest import BRONZE_SCHEMA, bronze_envelope
 from vigil.operators.lakehouse import vacuum_candidates, vacuum_manifest_totals
-from vigil.operators.quality import quality_gate
+from vigil.operators.quality import first_deliveries, quality_gate
 from vigil.operators.report import as_report_rows, peak_report
 from vigil.plans.detectors import (
     GOLD_API_ERROR_SQL,
@@ -270,6 +270,14 @@ def table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FIREWALL.silver_schema).parquet(target)
 
 
+def silver_deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the Silver firewall log without repeated deliveries as a new table, and return it."""
+    use_utc(spark)
+    target = f"{work_dir(spark, 'deduplicated')}/silver/{FIREWALL.topic}"
+    first_deliveries(read_silver(spark, tables_dir, FIREWALL), FIREWALL).write.parquet(target)
+    return spark.read.schema(FIREWALL.silver_schema).parquet(target)
+
+
 def table_vacuum(
     spark: SparkSession,
     tables_dir: str,
@@ -369,3 +377,11 @@ SELECT p.topic, p.layer, count(DISTINCT t.table_path) AS tables, count(t.path) A
 FROM pairs p LEFT JOIN tagged t ON t.topic = p.topic AND t.layer = p.layer
 GROUP BY p.topic, p.layer
 """
+
+_FIREWALL_PAYLOAD = ", ".join(f'"{name}"' for name in FIREWALL.payload_columns)
+
+SILVER_DEDUPLICATE_SQL = f"""
+SELECT kafka_timestamp, ingestion_timestamp, {_FIREWALL_PAYLOAD} FROM firewall_logs
+QUALIFY coalesce({", ".join(f'CAST("{name}" AS VARCHAR)' for name in FIREWALL.payload_columns)}) IS NULL
+     OR row_number() OVER (PARTITION BY {_FIREWALL_PAYLOAD} ORDER BY kafka_timestamp, ingestion_timestamp) = 1
+"""
