@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from vigil.functions.buckets import utc_date
+from vigil.operators.detect import detector_rows, sliding_window
 from vigil.topics import TopicSpec
 
 NO_ROWS_TOP_IP = "None"  # what an empty Gold table reports as its top address
@@ -70,6 +72,36 @@ def as_report_rows(report: DataFrame, spec: TopicSpec) -> DataFrame:
     )
 
 
+def report_history(silver: DataFrame, spec: TopicSpec) -> DataFrame:
+    """The report-table row of every past day on which rows were loaded, as the
+    daily job would have written it at that day's end.
+
+    A row counts from the UTC date of its ``ingestion_timestamp`` on. A Gold
+    row's count only grows, so the peak up to a day is the best of all counts
+    reached by then. Each log row is therefore counted once, not once a day.
+    """
+    dated = silver.withColumn("report_date", utc_date("ingestion_timestamp"))
+    counts = (
+        detector_rows(dated, spec)
+        .groupBy(sliding_window().alias("window"), *spec.keys, "report_date")
+        .agg(F.count(F.lit(1)).alias("added"))
+    )
+    by_gold_row = Window.partitionBy("window", *spec.keys).orderBy("report_date")
+    reached = counts.withColumn("reached", F.sum("added").over(by_gold_row))
+    days = reached.groupBy("report_date").agg(
+        F.sum("added").alias("added"), F.min(peak_key(F.col("reached"), F.col(spec.address))).alias("peak")
+    )
+    all_days = dated.select("report_date", F.lit(spec.topic).alias("log_type")).distinct()
+    so_far = Window.partitionBy("log_type").orderBy("report_date")  # one row a day
+    return (
+        all_days.join(days, "report_date", "left")
+        .withColumn("total", F.coalesce(F.sum("added").over(so_far), F.lit(0)).cast("long"))
+        .withColumn("peak", F.min("peak").over(so_far))
+        .withColumn("top_ip", F.when(F.col("peak").isNull(), F.lit(NO_ROWS_TOP_IP)).otherwise(F.col("peak.ip")))
+        .select(*REPORT_COLUMNS)
+    )
+
+
 REPORT_KEY = ["log_type", "report_date"]
 REPORT_COLUMNS = ["report_date", "log_type", "total", "top_ip"]
 

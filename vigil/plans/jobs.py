@@ -26,7 +26,7 @@ from vigil.operators.detect import detector_rows, gold_table
 from vigil.operators.ingest import BRONZE_SCHEMA, bronze_envelope
 from vigil.operators.lakehouse import vacuum_candidates, vacuum_manifest_totals
 from vigil.operators.quality import first_deliveries, quality_gate
-from vigil.operators.report import as_report_rows, peak_report
+from vigil.operators.report import as_report_rows, peak_report, report_history
 from vigil.plans.detectors import (
     GOLD_API_ERROR_SQL,
     GOLD_BRUTE_FORCE_SQL,
@@ -145,6 +145,19 @@ def daily_report_upsert(spark: SparkSession, tables_dir: str, report_date: dt.da
     return table.read(spark)
 
 
+def report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the daily report table for every past day on which a log received rows."""
+    use_utc(spark)
+    table = ReportTable(f"{work_dir(spark, 'backfill')}/daily_reports")
+    table.ensure(spark)
+    table.upsert(
+        reduce(
+            DataFrame.unionByName, [report_history(read_silver(spark, tables_dir, spec), spec) for spec in ALL_TOPICS]
+        )
+    )
+    return table.read(spark)
+
+
 def topic_tables(log: DataFrame, spec: TopicSpec, layers=("bronze", "silver")) -> DataFrame:
     """The table paths of one topic's tables in the given layers."""
     pattern = rf"/({'|'.join(layers)})/{spec.topic}$"
@@ -385,3 +398,24 @@ SELECT kafka_timestamp, ingestion_timestamp, {_FIREWALL_PAYLOAD} FROM firewall_l
 QUALIFY coalesce({", ".join(f'CAST("{name}" AS VARCHAR)' for name in FIREWALL.payload_columns)}) IS NULL
      OR row_number() OVER (PARTITION BY {_FIREWALL_PAYLOAD} ORDER BY kafka_timestamp, ingestion_timestamp) = 1
 """
+
+
+def _history_sql(spec: TopicSpec, flag: str) -> str:
+    table = duckdb_with_event_time(spec.table)
+    return f"""
+SELECT d.report_date, '{spec.topic}' AS log_type, CAST(coalesce(sum(n), 0) AS BIGINT) AS total,
+       CASE WHEN count(n) = 0 THEN 'None'
+            ELSE min({{'n': -n, 'z': {spec.address} IS NULL, 'ip': {spec.address}}}).ip END AS top_ip
+FROM (SELECT DISTINCT CAST(ingestion_timestamp AS DATE) AS report_date FROM {spec.table}) d
+LEFT JOIN (SELECT d.report_date, date_trunc('minute', event_time) - to_minutes(i) AS w, {", ".join(spec.keys)}, count(*) AS n
+           FROM (SELECT DISTINCT CAST(ingestion_timestamp AS DATE) AS report_date FROM {spec.table}) d
+           JOIN {table} t ON CAST(t.ingestion_timestamp AS DATE) <= d.report_date CROSS JOIN range(5) r(i)
+           WHERE event_time IS NOT NULL AND {flag} GROUP BY ALL) g USING (report_date)
+GROUP BY d.report_date
+"""
+
+
+REPORT_BACKFILL_SQL = "UNION ALL".join(
+    _history_sql(spec, flag)
+    for spec, flag in zip(ALL_TOPICS, ("status = 'failed'", "action = 'blocked'", "status >= 400"), strict=True)
+)

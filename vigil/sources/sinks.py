@@ -85,13 +85,14 @@ class ReportTable:
     path: str
 
     PARTITION = "report_month"
+    SCHEMA = "report_date date, log_type string, total bigint, top_ip string"
 
     def ensure(self, spark: SparkSession, initial: DataFrame | None = None) -> None:
         """Create the table if absent, from ``initial`` rows or empty."""
         if table_exists(spark, self.path):
             return
         if initial is None:
-            initial = spark.createDataFrame([], "report_date date, log_type string, total bigint, top_ip string")
+            initial = spark.createDataFrame([], self.SCHEMA)
         self._replace_months(initial.select(*REPORT_COLUMNS).dropDuplicates(REPORT_KEY))
 
     def _replace_months(self, rows: DataFrame) -> None:
@@ -118,7 +119,8 @@ class ReportTable:
         self._replace_months(spark.read.parquet(f"{staging}/merged"))
 
     def read(self, spark: SparkSession, months: list[str] | None = None) -> DataFrame:
-        table = spark.read.parquet(self.path)
+        # A table without rows has no file to take the schema from.
+        table = spark.read.schema(f"{self.SCHEMA}, {self.PARTITION} string").parquet(self.path)
         if months is not None:
-            table = table.where(F.col(self.PARTITION).cast("string").isin(months))
+            table = table.where(F.col(self.PARTITION).isin(months))
         return table.select(*REPORT_COLUMNS)
