@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vigil.functions.buckets import utc_date
+from vigil.functions.buckets import MICROS_PER_MINUTE, floor_to, utc_date
 from vigil.functions.event_time import event_time
 from vigil.operators.detect import detector_events, sliding_window
 from vigil.operators.report import peak_key
@@ -37,8 +37,8 @@ def approx_distinct_sources(silvers: dict[str, DataFrame], lg_k: int = SKETCH_LG
     """Approximate distinct addresses per log and sliding 5-minute window.
 
     Every row counts, whatever its status; NULL addresses are not counted.
-    Each task builds an HLL sketch per window and sketches merge in the
-    shuffle, so a window's addresses are never collected in one place. The
+    Each task builds an HLL sketch per minute, and a window merges those of its
+    five minutes, so a window's addresses are never collected in one place. The
     DataSketches HLL keeps small sets as hash coupons, which counts the
     many sparse windows essentially exactly, where a register-based
     estimate can merge two addresses into one.
@@ -52,8 +52,11 @@ def approx_distinct_sources(silvers: dict[str, DataFrame], lg_k: int = SKETCH_LG
         )
         parts.append(rows.where(F.col("event_time").isNotNull() & F.col("address").isNotNull()))
     rows = reduce(DataFrame.unionByName, parts)
-    counted = rows.groupBy("log_type", sliding_window("event_time").alias("window")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("address", lg_k)).alias("distinct_sources")
+    minutes = rows.groupBy("log_type", floor_to("event_time", MICROS_PER_MINUTE).alias("minute")).agg(
+        F.hll_sketch_agg("address", lg_k).alias("sketch")
+    )
+    counted = minutes.groupBy("log_type", sliding_window("minute").alias("window")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_sources")
     )
     return counted.select(
         "log_type",

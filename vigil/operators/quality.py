@@ -99,13 +99,17 @@ def arrival_delay_histogram(silvers: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_deliveries(silvers: dict[str, DataFrame]) -> DataFrame:
     """Per typed table: rows, distinct payloads, rows repeating a payload and
-    exact copies of whole rows. NULLs compare equal, as in a GROUP BY."""
+    exact copies of whole rows. NULLs compare equal, as in a GROUP BY.
+
+    Payloads are compared by their SHA-256 digests, so no full-width row is shuffled.
+    """
     parts = []
     for spec in ALL_TOPICS:
-        df = silvers[spec.topic]
-        payload = spec.payload_columns
-        whole = df.groupBy(*payload, "kafka_timestamp", "ingestion_timestamp").agg(F.count(F.lit(1)).alias("n"))
-        per_payload = whole.groupBy(*payload).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("whole_rows"))
+        # JSON leaves NULL fields out, so NULL and empty text give different digests.
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*spec.payload_columns)), 256)).alias("payload")
+        df = silvers[spec.topic].select(digest, "kafka_timestamp", "ingestion_timestamp")
+        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        per_payload = whole.groupBy("payload").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("whole_rows"))
         totals = per_payload.agg(
             F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
             F.count(F.lit(1)).alias("distinct_payloads"),
