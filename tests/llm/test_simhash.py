@@ -68,6 +68,16 @@ def test_groups_equal_brute_force(make_docs, odd_texts):
     assert left.columns == make_docs([]).columns
 
 
+def test_rows_without_an_id_or_with_a_shared_one(make_docs):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(WORDS, k=200)) for _ in range(12)]
+    rows = [(None, text) for text in texts[:8]] + [(7, text) for text in texts[8:]]
+    copies = [(None, texts[0]), (None, texts[1].upper()), (3, texts[2]), (None, texts[8]), (7, texts[9]), (9, texts[9])]
+    left = [(r.doc_id, r.text.lower()) for r in drop_near_duplicates(make_docs(rows + copies)).collect()]
+    expected = [(3 if text == texts[2] else doc_id, text) for doc_id, text in rows]
+    assert sorted(left, key=str) == sorted(expected, key=str)
+
+
 def test_crowded_buckets_are_compared_in_blocks(spark):
     rng = random.Random(3)
     prints = {rng.getrandbits(62) for _ in range(20)}

@@ -36,6 +36,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.exact_dedup import text_digest
 from vigil.llm.text import broadcast_if_small, keep_once, utf8_texts
 from vigil.operators.components import connected_components, stored
 
@@ -63,9 +64,10 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """Each batch with the fingerprint in place of the text, which is its last column."""
     for batch in batches:
         found = [fingerprint(text, shingle) for text in utf8_texts(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(found, pa.int64())], ["doc", "print"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.int64())], [*batch.schema.names[:-1], "print"])
 
 
 @cache
@@ -229,16 +231,25 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the
-    smallest id. Rows that repeat an id count as one document. A row without an
-    id stays only if no row of its group has one."""
-    found = near_duplicates(
-        docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), "id", "text", shingle, max_distance
+    """``docs`` with one row of each near-duplicate group: the one with the smallest
+    id. Rows that share an id or have none are told apart by their texts. A row
+    without an id stays only if no row of its group has one."""
+    text, doc = F.col(f"`{text_col}`"), F.col(f"`{id_col}`").cast("long")
+    prints = docs.select(doc.alias("doc"), F.unhex(text_digest(text)).alias("digest"), text.alias("text")).mapInArrow(
+        partial(_fingerprints, shingle=shingle), "doc long, digest binary, print long"
     )
-    kept = found.where("id <=> component_id").select(_id_key("id").alias("key"))
-    return keep_once(docs, _id_key(id_col), kept)
+    row = F.struct(F.col("doc").isNull().alias("absent"), "doc", "digest")
+    distinct = stored(prints.groupBy("print").agg(F.min(row).alias("first")))
+    linked = fingerprint_groups(distinct.select("print"), max_distance).withColumnRenamed("node", "print")
+    kept = (
+        distinct.join(linked, "print", "left")
+        .groupBy(F.coalesce("component", "print").alias("component"))
+        .agg(F.min("first").alias("first"))
+        .select(_row_key(F.col("first.doc"), F.lower(F.hex("first.digest"))).alias("key"))
+    )
+    return keep_once(docs, _row_key(doc, text_digest(text)), kept)
 
 
-def _id_key(name: str) -> Column:
-    """The id as text, empty if absent: a key that is never NULL."""
-    return F.coalesce(F.col(f"`{name}`").cast("string"), F.lit(""))
+def _row_key(doc: Column, digest: Column) -> Column:
+    """Id and text digest of a row, or the digest alone: a key that is never NULL."""
+    return F.concat_ws(":", doc.cast("string"), digest)
