@@ -51,5 +51,13 @@ def test_bands_reject_repetitive_and_random_text(make_docs):
     assert sorted(r.doc_id for r in left.collect()) == [*range(1, 7)]
 
 
+def test_prose_with_incompressible_passages(make_docs):
+    rng = random.Random(7)
+    noise = lambda n: " ".join("".join(rng.choices(string.printable[:94], k=40)) for _ in range(n // 41))  # made up for the test
+    story = prose(rng, 4_000)
+    texts = {1: story[:11_000], 2: story[:11_000] + noise(9_000), 3: noise(4_000) + story[:16_000], 4: story[:1_100] + noise(850)}
+    assert [r.doc_id for r in keep_good_documents(make_docs(texts)).collect()] == [1]
+
+
 def test_empty_table(make_docs):
     assert quality_report(make_docs({})).collect() == []

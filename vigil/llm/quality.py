@@ -5,7 +5,8 @@ prose, random characters (keys, encoded files) much worse. How well prose
 compresses depends on its length, so a text's zstandard ratio is held against
 limits for its length in bytes, and its fixed-size chunks against limits of
 their own: a long text whose typical passage is repetitive fails even if the
-passages differ from each other.
+passages differ from each other, and so does one that is prose for the most part
+but has more than a few passages of keys, encoded files or loops.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ BANDS = (
 )
 #: Bytes in a chunk, and the lowest and highest ratio of the median chunk.
 CHUNK_BYTES, CHUNK_BAND = 1024, (0.50, 0.80)
+#: Limits for each single chunk, and the share of chunks that may lie outside. No
+#: chunk of the documents labelled as good does; the share leaves room for a table.
+ODD_CHUNK_BAND, MAX_ODD_CHUNKS = (0.48, 0.75), 0.1
 LEVEL = 3
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
@@ -46,7 +50,7 @@ SYMBOLS = b"#*$%&|<>"
 
 FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, ratio double, chunk_ratio double, kept boolean"
+    "base_failed boolean, ratio double, chunk_ratio double, odd_chunks double, kept boolean"
 )
 
 
@@ -69,26 +73,34 @@ def repeated_words(words: list[bytes]) -> int:
     return int(repeated.sum())
 
 
-def compression_ratios(text: bytes, zstd: zstandard.ZstdCompressor) -> tuple[float | None, float | None]:
-    """Compressed to plain size of the whole text, and of its median full chunk
-    (``None`` without text, or without a full chunk)."""
+def compression_ratios(text: bytes, zstd: zstandard.ZstdCompressor) -> tuple[float | None, float | None, float | None]:
+    """Compressed to plain size of the whole text and of its median full chunk, and
+    the share of chunks outside their limits (``None`` without text, or without a
+    full chunk). What follows the last full chunk is judged with the bytes before it."""
     if not text:
-        return None, None
-    chunks = [
-        len(zstd.compress(text[start : start + CHUNK_BYTES])) / CHUNK_BYTES
-        for start in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    ]
-    return len(zstd.compress(text)) / len(text), float(np.median(chunks)) if chunks else None
-
-
-def within_bands(n_bytes: int, ratio: float | None, chunk_ratio: float | None) -> bool:
-    """Whether both ratios are those of prose of this length."""
+        return None, None, None
+    whole = len(zstd.compress(text)) / len(text)
+    if len(text) < CHUNK_BYTES:
+        return whole, None, None
+    starts = [*range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    n_full = len(starts)
+    if len(text) % CHUNK_BYTES:
+        starts.append(len(text) - CHUNK_BYTES)
+    chunks = np.array([len(zstd.compress(text[start : start + CHUNK_BYTES])) / CHUNK_BYTES for start in starts])
+    odd = (chunks < ODD_CHUNK_BAND[0]) | (chunks > ODD_CHUNK_BAND[1])
+    return whole, float(np.median(chunks[:n_full])), float(odd.mean())
+
+
+def within_bands(n_bytes: int, ratio: float | None, chunk_ratio: float | None, odd_chunks: float | None) -> bool:
+    """Whether the ratios are those of prose of this length."""
     if ratio is None:
         return False
     lengths, lowest, highest = zip(*BANDS, strict=True)
     length = np.log2(n_bytes)
     whole = np.interp(length, lengths, lowest) <= ratio <= np.interp(length, lengths, highest)
-    return bool(whole) and (chunk_ratio is None or CHUNK_BAND[0] <= chunk_ratio <= CHUNK_BAND[1])
+    if chunk_ratio is None or odd_chunks is None:
+        return bool(whole)
+    return bool(whole) and CHUNK_BAND[0] <= chunk_ratio <= CHUNK_BAND[1] and odd_chunks <= MAX_ODD_CHUNKS
 
 
 def judge(text: bytes, zstd: zstandard.ZstdCompressor) -> dict[str, object]:
@@ -97,7 +109,7 @@ def judge(text: bytes, zstd: zstandard.ZstdCompressor) -> dict[str, object]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     n_repeat = repeated_words(words)
     base_failed = len(words) < MIN_WORDS or 100 * n_repeat > MAX_REPEAT_PERCENT * len(words)
-    ratio, chunk_ratio = compression_ratios(text, zstd)
+    ratio, chunk_ratio, odd_chunks = compression_ratios(text, zstd)
     return {
         "n_words": len(words),
         "word_chars": len(text.translate(None, WHITE_SPACE + CONTINUATION)),
@@ -107,7 +119,8 @@ def judge(text: bytes, zstd: zstandard.ZstdCompressor) -> dict[str, object]:
         "base_failed": base_failed,
         "ratio": ratio,
         "chunk_ratio": chunk_ratio,
-        "kept": not base_failed and within_bands(len(text), ratio, chunk_ratio),
+        "odd_chunks": odd_chunks,
+        "kept": not base_failed and within_bands(len(text), ratio, chunk_ratio, odd_chunks),
     }
 
 
