@@ -27,6 +27,19 @@ def test_page_without_structure():
     assert main_text(PLAIN, trained_tree()).split("\n") == [("Some words of a story. " * 12).strip(), ("And more of the same. " * 9).strip()]
 
 
+def test_neighbours_and_length_decide():
+    def columns(tree):
+        return set() if len(tree) == 1 else {tree[0]} | columns(tree[2]) | columns(tree[3])
+
+    assert 0 in columns(trained_tree()) and columns(trained_tree()) & {2, 3, 4, 5}
+    story = ("Some words of a story. " * 12).strip()
+    linked = "Here <a href=1>some words</a> are links, " * 6
+    menu = "<div><a href=1>One</a></div>"
+    page = f"{menu}<div>All prices without tax</div>{menu}<div>{story}</div><div>{linked}</div><div>{story}</div><div>The end.</div>{menu}<div>Made with care</div>{menu}"
+    assert main_text(page, trained_tree()).split("\n") == [story, ("Here some words are links, " * 6).strip(), story, "The end."]
+    assert main_text(f"{menu}<div>{story}</div>", trained_tree()) == main_text(f"{menu}<div>{story}</div>{menu}", trained_tree()) == story
+
+
 def test_broken_markup():
     assert [b.text for b in text_blocks("a < b <p class='x>y'>c</div></p><p>d<!-- open <p>e")] == ["a < b", "c", "d"]
     assert text_blocks("<script>no end <p>text") == []

@@ -63,6 +63,25 @@ LABELLED = [
     [(1, 3, 0, "")],
     [(0, 2, 2, ""), (0, 3, 2, ""), (0, 1, 1, "")],
     [(0, 20, 18, ""), (0, 35, 30, ""), (1, 64, 2, ""), (1, 18, 0, ""), (0, 11, 10, "")],
+    # Paragraphs with many links between other paragraphs; notices without a link between menus.
+    [(0, 1, 1, ""), (0, 2, 2, ""), (0, 4, 0, ""), (0, 1, 1, ""), (1, 8, 0, ""), (1, 4, 0, ""), (1, 70, 2, ""), (1, 45, 12, ""),
+     (1, 60, 0, ""), (1, 38, 17, ""), (1, 80, 6, ""), (0, 3, 3, ""), (0, 5, 0, ""), (0, 2, 2, ""), (0, 1, 1, "")],
+    [(0, 2, 2, ""), (0, 9, 0, ""), (0, 3, 3, ""), (1, 5, 0, ""), (1, 90, 40, ""), (1, 50, 18, ""), (1, 110, 25, ""), (1, 30, 12, ""),
+     (1, 75, 9, ""), (0, 4, 4, ""), (0, 7, 0, ""), (0, 2, 2, "")],
+    [(0, 1, 1, ""), (0, 3, 0, ""), (0, 2, 2, ""), (0, 12, 6, ""), (0, 14, 5, ""), (0, 10, 4, ""), (0, 2, 2, ""), (0, 6, 0, ""), (0, 1, 1, "")],
+    [(0, 30, 12, ""), (0, 3, 3, ""), (0, 28, 14, ""), (0, 2, 2, ""), (1, 6, 0, ""), (1, 40, 3, ""), (1, 3, 0, ""), (1, 55, 20, ""), (1, 35, 0, "")],
+    # Short last sentences before a menu, notices at the end of a page, and links in the short blocks of an article.
+    [(0, 2, 2, ""), (1, 7, 0, ""), (1, 60, 1, ""), (1, 5, 0, ""), (0, 2, 2, ""), (0, 6, 0, "")],
+    [(0, 1, 1, ""), (1, 9, 0, ""), (1, 70, 3, ""), (1, 40, 0, ""), (1, 11, 0, ""), (0, 3, 3, ""), (0, 4, 0, "")],
+    [(1, 50, 2, ""), (1, 3, 0, ""), (0, 1, 1, ""), (0, 3, 0, ""), (0, 1, 1, "")],
+    # One long paragraph among menus.
+    [(0, 2, 2, ""), (1, 80, 2, ""), (0, 2, 2, "")],
+    [(0, 1, 1, ""), (1, 45, 0, "")],
+    [(0, 3, 3, ""), (1, 120, 14, ""), (0, 1, 1, ""), (0, 5, 0, "")],
+    [(0, 1, 1, ""), (1, 35, 3, ""), (0, 1, 1, ""), (0, 8, 0, ""), (0, 3, 3, "")],
+    [(0, 2, 2, ""), (1, 60, 15, ""), (0, 2, 2, "")],
+    [(1, 6, 0, "main"), (1, 12, 2, "main"), (1, 15, 4, "main"), (1, 8, 3, "main"), (1, 2, 2, "main"), (1, 5, 0, "main"), (1, 1, 1, "main"),
+     (1, 10, 5, "main"), (1, 3, 0, "main"), (1, 4, 4, "main"), (1, 7, 2, "main"), (1, 3, 3, "main")],
 ]
 
 
@@ -139,7 +158,7 @@ def features(blocks: list[tuple[int, int, str]]) -> np.ndarray:
 Tree = tuple  # (label,) or (column, limit, tree up to the limit, tree above it)
 
 
-def grow(x: np.ndarray, y: np.ndarray, depth: int = 6) -> Tree:
+def grow(x: np.ndarray, y: np.ndarray, depth: int = 12) -> Tree:
     """A decision tree that splits where the Gini impurity falls most."""
     label = bool(2 * y.sum() >= len(y))
     if depth == 0 or y.all() or not y.any():
