@@ -40,6 +40,15 @@ def test_neighbours_and_length_decide():
     assert main_text(f"{menu}<div>{story}</div>", trained_tree()) == main_text(f"{menu}<div>{story}</div>{menu}", trained_tree()) == story
 
 
+def test_wrappers_of_the_whole_page():
+    story = ("Some words of a story. " * 12).strip()
+    inner = f"<div class='post-header'><h1>The headline</h1></div><p>{story}</p><p>{story}</p><div class='ad'>Buy this now, it is cheap.</div>"
+    for body in (inner, f"<article>{inner}</article>", f"<main>{inner}</main>"):
+        for wrapper in ("<form id=f action=x>{}</form>", "<div class='has-sidebar'>{}</div>", "<div class='has-sidebar'><form>{}", "{}"):
+            page = f"<nav><a href=1>One</a></nav>{wrapper.format(body)}<footer>Made with care</footer>"
+            assert main_text(page, trained_tree()).split("\n") == ["The headline", story, story], page
+
+
 def test_broken_markup():
     assert [b.text for b in text_blocks("a < b <p class='x>y'>c</div></p><p>d<!-- open <p>e")] == ["a < b", "c", "d"]
     assert text_blocks("<script>no end <p>text") == []

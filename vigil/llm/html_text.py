@@ -1,8 +1,9 @@
 """The main text of web pages: flat text blocks, classified by a decision tree.
 
 A page is cut at its block elements into runs of text. Each block is described by
-its words and link density, those of its neighbours, and the kind of element it
-stands in. A decision tree, trained on the small labelled table below whenever a
+its words and link density, those of its neighbours, the kind of element it
+stands in, and how much of the page an element around it holds whose name speaks
+of menus, adverts or comments: such a name on a wrapper of the whole page says little. A decision tree, trained on the small labelled table below whenever a
 job starts, tells article text from menus, notices, adverts and the like.
 """
 
@@ -30,15 +31,17 @@ INLINE = frozenset(
 )
 #: Elements whose end tag may be missing, and those that have none: they hold no other blocks for us.
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option html body head hr input link meta source".split())
-ASIDE = frozenset("nav footer aside form dialog menu header".split())
+ASIDE = frozenset("nav footer aside dialog menu header".split())
 MAIN = frozenset("article main".split())
-#: Words in class, id and role attributes that mark the surroundings of a text.
+#: Words in class, id and role attributes that speak for the surroundings of a text.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disclaimer disqus footer form header login menu modal nav navbar navigation newsletter notice pagination popup "
     "promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+#: With one of these, "header" names the headline of a text.
+TEXT_NAMES = frozenset("article entry post story".split())
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
@@ -48,7 +51,8 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Made-up pages as people labelled them, a block as (1 for main text, words, words
-#: in links, element it stands in: "main", "aside" or "" for neither).
+#: in links, element it stands in: "main", "aside" or "" for neither). A fifth value is
+#: the share of the page in the closest element named like surroundings, 1 without one.
 LABELLED = [
     [(0, 1, 1, "aside"), (0, 1, 1, "aside"), (0, 2, 2, "aside"), (0, 9, 0, "aside"), (1, 6, 0, "main"), (1, 80, 2, "main"),
      (1, 1, 0, "main"), (1, 3, 0, "main"), (1, 45, 0, "main"), (0, 12, 0, "aside")],
@@ -82,6 +86,14 @@ LABELLED = [
     [(0, 2, 2, ""), (1, 60, 15, ""), (0, 2, 2, "")],
     [(1, 6, 0, "main"), (1, 12, 2, "main"), (1, 15, 4, "main"), (1, 8, 3, "main"), (1, 2, 2, "main"), (1, 5, 0, "main"), (1, 1, 1, "main"),
      (1, 10, 5, "main"), (1, 3, 0, "main"), (1, 4, 4, "main"), (1, 7, 2, "main"), (1, 3, 3, "main")],
+    # Adverts, notices and comments by name, and wrappers of whole pages with such names.
+    [(0, 12, 0, "", 0.1), (1, 8, 0, "main"), (0, 3, 0, "main", 0.01), (1, 80, 2, "main"), (1, 11, 1, "main"), (0, 17, 0, "main", 0.25),
+     (0, 60, 0, "main", 0.5), (0, 17, 0, "", 0.25), (0, 1, 0, "", 0.01)],
+    [(0, 12, 0, "", 0.02), (1, 60, 1, ""), (1, 9, 0, ""), (1, 45, 0, ""), (0, 40, 0, "", 0.1), (0, 300, 4, "", 0.75), (0, 70, 0, "", 0.75),
+     (0, 5, 0, "", 0.75), (0, 25, 0, "", 0.05)],
+    [(0, 2, 2, "", 0.85), (1, 7, 0, "", 0.85), (1, 80, 3, "", 0.85), (1, 50, 0, "", 0.85), (1, 3, 0, "", 0.85), (1, 35, 0, "", 0.85),
+     (0, 2, 2, "", 0.85), (0, 1, 1, "", 0.85)],
+    [(0, 2, 2, "", 0.85), (1, 7, 0, "main", 0.85), (1, 80, 3, "main", 0.85), (1, 4, 0, "main", 0.85), (1, 50, 0, "main", 0.85)],
 ]
 
 
@@ -91,21 +103,27 @@ class Block:
     words: int
     linked: int
     place: str
+    share: float
 
 
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page that have text, in page order. Character references
     are decoded and white space is one space."""
-    blocks: list[Block] = []
+    blocks: list[tuple[str, int, int, str, int]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
-    open_elements: list[tuple[str, str]] = []
+    open_elements: list[tuple[str, str, int]] = []
+    # Words outside links and surroundings: so far, and in each element named like
+    # surroundings (less those before it while it is open). The page is number 0.
+    plain, inside, outermost = 0, [0], ("", "", 0)
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, plain
         words = html.unescape("".join(parts)).split()
         if words:
-            blocks.append(Block(" ".join(words), len(words), linked, open_elements[-1][1] if open_elements else ""))
+            _, place, named = open_elements[-1] if open_elements else outermost
+            blocks.append((" ".join(words), len(words), linked, place, named))
+            plain += max(0, len(words) - linked) if place != "aside" else 0
         parts.clear()
         linked = 0
 
@@ -115,6 +133,12 @@ def text_blocks(page: str) -> list[Block]:
             parts.append(text)
             linked += len(text.split()) if in_link else 0
 
+    def close_element() -> str:
+        name, _, named = open_elements.pop()
+        if named != (open_elements[-1] if open_elements else outermost)[2]:
+            inside[named] += plain
+        return name
+
     for token in TOKEN.finditer(page):
         add(page[at : token.start()])
         at = token.end()
@@ -131,28 +155,36 @@ def text_blocks(page: str) -> list[Block]:
         if name in LOOSE:
             continue
         if not closing:
-            place = open_elements[-1][1] if open_elements else ""
+            _, place, named = open_elements[-1] if open_elements else outermost
             names = " ".join(found[1] or found[2] or found[3] or "" for found in NAMES.finditer(attributes)).lower()
+            words = set(re.split(r"[\W_]+", names))
             if name in MAIN and place != "aside":
                 place = "main"
-            if (name in ASIDE and not (name == "header" and place == "main")) or not ASIDE_NAMES.isdisjoint(re.split(r"[\W_]+", names)):
+            if place == "main" or words & TEXT_NAMES:
+                words.discard("header")
+            if name in ASIDE and not (name == "header" and place == "main"):
                 place = "aside"
-            open_elements.append((name, place))
-        elif any(name == element for element, _ in open_elements):
-            while open_elements.pop()[0] != name:
+            if name == "form" or words & ASIDE_NAMES:
+                named = len(inside)
+                inside.append(-plain)
+            open_elements.append((name, place, named))
+        elif any(name == element for element, _, _ in open_elements):
+            while close_element() != name:
                 pass
     add(page[at:])
     end_block()
-    return blocks
+    while open_elements:
+        close_element()
+    return [Block(*block, inside[named] / plain if named and plain else 1.0) for *block, named in blocks]
 
 
-def features(blocks: list[tuple[int, int, str]]) -> np.ndarray:
-    """For each block ``(words, words in links, place)``: its words, its link density,
-    both of the block before and after (0 where there is none), and its place."""
-    own = np.array([[words, min(1, linked / words)] for words, linked, _ in blocks], dtype=float).reshape(-1, 2)
+def features(blocks: list[tuple[int, int, str, float]]) -> np.ndarray:
+    """For each block ``(words, words in links, place, share)``: its words, its link density,
+    both of the block before and after (0 where there is none), its place and share."""
+    own = np.array([[words, min(1, linked / words)] for words, linked, *_ in blocks], dtype=float).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    place = np.array([{"aside": -1, "main": 1}.get(place, 0) for _, _, place in blocks], dtype=float)
-    return np.column_stack([own, around[:-2], around[2:], place])
+    place = np.array([{"aside": -1, "main": 1}.get(place, 0) for _, _, place, _ in blocks], dtype=float)
+    return np.column_stack([own, around[:-2], around[2:], place, [share for *_, share in blocks]])
 
 
 Tree = tuple  # (label,) or (column, limit, tree up to the limit, tree above it)
@@ -186,7 +218,7 @@ def classify(tree: Tree, x: np.ndarray) -> np.ndarray:
 
 @cache
 def trained_tree() -> Tree:
-    x = np.vstack([features([block[1:] for block in page]) for page in LABELLED])
+    x = np.vstack([features([(*block[1:], 1.0)[:4] for block in page]) for page in LABELLED])
     return grow(x, np.array([block[0] for page in LABELLED for block in page], dtype=bool))
 
 
@@ -195,7 +227,7 @@ def main_text(page: str, tree: Tree) -> str:
     blocks = text_blocks(page)
     if not blocks:
         return ""
-    kept = classify(tree, features([(block.words, block.linked, block.place) for block in blocks]))
+    kept = classify(tree, features([(block.words, block.linked, block.place, block.share) for block in blocks]))
     return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
