@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.llm.toxicity import WordKernel, fit, toxicity, train, words_of
+from vigil.llm.toxicity import TextKernel, WordKernel, fit, toxicity, train, words_of
 from vigil.sources.tables import read_table
 
 INSULTS = ["blorghead", "snifwit", "grubling"]  # made up for the test
@@ -47,6 +47,16 @@ def test_gapped_insults_on_unseen_texts(spark, make_docs, odd_texts):
         fit(["a"], np.array([True]))
 
 
+def test_insults_with_a_mark_between_all_letters():
+    rng = random.Random(10)
+    model = fit(*sample(rng, 900))
+    texts, labels = sample(rng, 300)
+    kernel = TextKernel(model.landmarks)
+    for mark in (".", "-", "_", "*", "..", "\u200b"):
+        changed = [" ".join(mark.join(word) if word in INSULTS else word for word in text.split()) for text in texts]
+        assert ((model.scores(kernel.sums(changed)) >= 0.3) == labels).mean() > 0.97, mark
+
+
 def test_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")

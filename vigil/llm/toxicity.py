@@ -2,7 +2,8 @@
 
 Two words are alike if they share subsequences of three characters, each
 weighted down by the span it covers. So an insult is still known with letters
-inserted ("st.u.pid", "idixot"), left out, or inflected. A text's similarity to
+inserted ("st.u.pid", "idixot"), left out, or inflected. A word with marks in it
+is also compared without them, so one between all its letters hides nothing. A text's similarity to
 a landmark word is the sum over its words: a kernel between texts. The landmarks
 are words that labelled toxic texts use more often than clean ones. They span
 the Nyström approximation of the kernel, in which a linear support vector machine
@@ -35,6 +36,8 @@ N_LANDMARKS, MOST_ALIKE = 48, 0.6
 TRAIN_TOXIC, TRAIN_CLEAN = 2_000, 4_000
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\S[ \t]){2,}\S(?!\S)")
 
+MARKS = re.compile(r"[\W_]+")
+
 
 def words_of(text: str) -> list[str]:
     """The lower-case words of a text. Letters spelled out one by one are one word."""
@@ -111,13 +114,22 @@ class TextKernel:
         self.rows: dict[str, int] = {}
         self.values = np.zeros((1, self.kernel.known.shape[1]))
 
+    def _similarities(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As the word kernel's; a word with marks in it counts as written or without them, whichever is more alike."""
+        marked = [i for i, word in enumerate(words) if not word.isalnum()]
+        like, values = self.kernel.similarities(words + [MARKS.sub("", words[i]) for i in marked])
+        owners, rows = np.unique(np.concatenate([np.arange(len(words)), np.array(marked, dtype=np.int64)])[like], return_inverse=True)
+        best = np.zeros((len(owners), values.shape[1]))
+        np.maximum.at(best, rows, values)
+        return owners, best
+
     def sums(self, texts: Iterable[str]) -> np.ndarray:
         """A row for each text: its similarity to each landmark, then the same per 100 words."""
         if len(self.rows) > self.max_words:
             self._forget()
         texts = [words_of(text) for text in texts]
         new = list({word for words in texts for word in words if word not in self.rows})
-        like, values = self.kernel.similarities([word.strip(".,;:!?#$%&*()[]\"'") for word in new])
+        like, values = self._similarities([word.strip(".,;:!?#$%&*()[]\"'") for word in new])
         self.rows.update(dict.fromkeys(new, 0))
         self.rows.update(zip([new[i] for i in like], range(len(self.values), len(self.values) + len(like)), strict=True))
         self.values = np.concatenate([self.values, values])
