@@ -6,17 +6,22 @@ import pytest
 from vigil.llm.license_scan import NOTICES, find_licenses
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(text, length=5):
+    words = words_of(text)
+    return [tuple(words[i : i + length]) for i in range(len(words) - length + 1)]
 
 
 def brute_force(texts, min_containment=0.8):
     out = set()
     for doc_id, text in texts.items():
         for name, notice in NOTICES.items():
-            own = set(shingles(notice))
-            if len(own & set(shingles(text))) >= min_containment * len(own):
+            length = min(5, len(words_of(notice)))
+            own = set(shingles(notice, length))
+            if len(own & set(shingles(text, length))) >= min_containment * len(own):
                 out.add((doc_id, name))
     return out
 
@@ -43,4 +48,12 @@ def test_odd_input(make_docs, odd_texts):
     twice = find_licenses(make_docs([(1, NOTICES["MIT/1"]), (1, NOTICES["MIT/1"]), (None, NOTICES["MIT/1"])])).collect()
     assert sorted((r.doc_id or 0, r.license, r.containment, r.first_word) for r in twice) == [(0, "MIT/1", 1.0, 0), (1, "MIT/1", 1.0, 0)]
     with pytest.raises(ValueError):
-        find_licenses(make_docs({}), notices={"short": "All rights reserved"})
+        find_licenses(make_docs({}), notices={"no word": "..."})
+
+
+def test_notices_of_few_words(make_docs):
+    texts = {1: "All rights reserved.", 2: "one two three (c) 2020 ALL  RIGHTS\nreserved", 3: "all rights are reserved", 4: "rights reserved"}
+    found = find_licenses(make_docs(texts)).collect()
+    assert sorted((r.doc_id, r.license, r.first_word) for r in found) == [(i, "LicenseRef-All-Rights-Reserved/1", at) for i, at in ((1, 0), (2, 5))]
+    found = find_licenses(make_docs(texts), notices={"a": "two", "b": "rights are reserved", "c": "one two three c"}).collect()
+    assert sorted((r.doc_id, r.license, r.first_word) for r in found) == [(2, "a", 1), (2, "c", 0), (3, "b", 1)]

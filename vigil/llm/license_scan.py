@@ -1,6 +1,7 @@
 """Finding licence notices in documents.
 
-A notice is known by its five-word shingles. Texts and templates are cut into
+A notice is known by its five-word shingles; one of fewer words is a single shingle
+of its own length, which is looked for at every word. Texts and templates are cut into
 overlapping windows of six words, so a window has two shingles, and each window
 gets one minimum of its shingle hashes for each of twelve permutations. A window
 that agrees with a template's window in any of them is retrieved. One that
@@ -25,6 +26,7 @@ from vigil.llm.text import broadcast_if_small
 
 SHINGLE = 5
 PERMUTATIONS = 12
+WINDOWS = "array<struct<position: int, first: bigint, second: bigint>>"
 
 #: Public licence notices, by SPDX identifier and a number for its wording.
 NOTICES = {
@@ -46,6 +48,7 @@ NOTICES = {
     "MPL-2.0/1": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "BSD-3-Clause/1": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""",
+    "LicenseRef-All-Rights-Reserved/1": "All rights reserved.",
     "CC-BY-4.0/1": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0/1": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0/1": "Licensed under CC BY-NC 4.0.",
@@ -63,23 +66,40 @@ def _words(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def _shingles(words: Column) -> Column:
-    """One hash for every five words in a row; none for texts of fewer."""
-    starts = F.sequence(F.lit(0), F.size(words) - SHINGLE)
-    hashes = F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + i) for i in range(SHINGLE)]))
-    return F.when(F.size(words) >= SHINGLE, hashes).otherwise(F.array().cast("array<bigint>"))
+def _shingle(words: Column, at: Column, length: int) -> Column:
+    return F.xxhash64(*[F.get(words, at + i) for i in range(length)])
 
 
-def _windows(table: DataFrame, step: int) -> DataFrame:
+def _shingles(words: Column, length: int = SHINGLE) -> Column:
+    """One hash for every ``length`` words in a row; none for texts of fewer."""
+    starts = F.sequence(F.lit(0), F.size(words) - length)
+    hashes = F.transform(starts, lambda at: _shingle(words, at, length))
+    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
+
+
+def _brief_windows(words: Column, length: int, known: list[int]) -> Column:
+    """A window for every ``length`` words in a row whose hash is in ``known``."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - length), lambda at: _shingle(words, at, length).isin(known))
+    window = lambda at: F.struct(
+        at.alias("position"), _shingle(words, at, length).alias("first"), _shingle(words, at, length).alias("second")
+    )
+    return F.when(F.size(words) >= length, F.transform(starts, window))
+
+
+def _windows(table: DataFrame, step: int, brief: dict[int, list[int]] | None = None) -> DataFrame:
     """A row for every ``step``-th window of each row's shingles: ``position``, and
-    its two shingles ``first`` and ``second`` (equal where a text ends with one)."""
+    its two shingles ``first`` and ``second`` (equal where a text ends with one). The
+    shingles in ``brief``, by their number of words, have windows of their own."""
     at = lambda i: F.get(F.col("shingles"), i)
     pair = lambda i: F.struct(i.alias("position"), at(i).alias("first"), F.coalesce(at(i + 1), at(i)).alias("second"))
     starts = F.when(F.size("shingles") > 0, F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(step)))
+    windows = [F.transform(starts, pair), *(_brief_windows(F.col("words"), *item) for item in (brief or {}).items())]
+    if brief:
+        windows = [F.concat(*[F.coalesce(some, F.array().cast(WINDOWS)) for some in windows])]
     # Spark puts a filter on the array's size below an inner explode, with all that
     # makes the array written out in it again. An outer one has no such filter.
     return (
-        table.withColumn("window", F.explode_outer(F.transform(starts, pair)))
+        table.withColumn("window", F.explode_outer(windows[0]))
         .select(*[c for c in table.columns if c not in ("words", "shingles")], "window.*")
         .where(F.col("position").isNotNull())
     )
@@ -106,16 +126,19 @@ def find_licenses(
     ``license`` is a key of ``notices``, ``containment`` the share of its distinct
     shingles found, and ``first_word`` the number of the word, from 0, where the
     best occurrence begins. Case, punctuation and white space don't matter. Texts
-    that are NULL, empty or have under five words have no notice. Rows that repeat
-    an id count as one document. Notices need five words or more.
+    that are NULL or empty have no notice. Rows that repeat an id count as one
+    document. Notices need a word.
     """
     spark = docs.sparkSession
-    templates = _with_shingles(
-        spark.createDataFrame(list(notices.items()), "license string, notice string"), F.col("notice")
-    ).cache()
-    short = [row.license for row in templates.where(F.size("shingles") == 0).collect()]
-    if short:
-        raise ValueError(f"notices of under {SHINGLE} words: {', '.join(short)}")
+    words = F.col("words")
+    longest = F.coalesce(*[F.when(F.size(words) >= n, _shingles(words, n)) for n in range(SHINGLE, 0, -1)])
+    templates = spark.createDataFrame(list(notices.items()), "license string, notice string")
+    templates = templates.withColumn("words", _words(F.col("notice"))).withColumn("shingles", longest).cache()
+    brief: dict[int, list[int]] = {}
+    for row in templates.where(F.size(words) < SHINGLE).select("license", F.size(words).alias("n"), "shingles").collect():
+        if not row.n:
+            raise ValueError(f"notice without a word: {row.license}")
+        brief.setdefault(row.n, []).append(row.shingles[0])
     # One row: the window values of all templates, by permutation.
     minima = [F.collect_set(minimum).alias(f"m{i}") for i, minimum in enumerate(_minima())]
     known = _windows(templates.drop("notice"), 1).agg(*minima).first()
@@ -132,7 +155,7 @@ def find_licenses(
         docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), F.col("text")
     ).drop("text")
     hits = (
-        _windows(texts, 2)
+        _windows(texts, 2, brief)
         .where(retrieved)
         .select("id", F.posexplode(F.array("first", "second")).alias("next", "shingle"), "position")
         .join(own, "shingle")
