@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm import (
     bpe,
+    clusters,
     exact_dedup,
     html_text,
     license_scan,
@@ -18,9 +19,17 @@ from vigil.llm import (
     sharding,
     simhash,
     toxicity,
+    url_filter,
 )
 from vigil.sources.tables import read_table
 
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 SHARDS = [f"shard-{number:03d}" for number in range(256)]
 
 
@@ -88,3 +97,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice found in the documents."""
     return license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that fits it, and whether to fetch it. A document
+    keeps the id of its page, so a document labelled as low quality speaks against its host."""
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 0).alias("bad"))
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), labels, URL_RULES)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster out of 16, its squared distance to the centroid, and the centroid's digest."""
+    found = clusters.kmeans(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3, dimensions=64)
+    digest = _sha256(F.array_join(F.col("centroid").cast("array<string>"), ","))
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
