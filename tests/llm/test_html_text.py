@@ -1,3 +1,5 @@
+import time
+
 from vigil.llm.html_text import extract_pages, main_text, text_blocks, trained_tree
 
 # Made-up pages.
@@ -55,6 +57,33 @@ def test_broken_markup():
     assert [b.text for b in text_blocks("<div><p>one" * 2_000)] == ["one"] * 2_000
 
 
+def test_named_wrappers_around_every_block():
+    story = ("Some words of a story. " * 12).strip()
+    menu = "<nav><a href=1>One</a></nav>"
+    for name in ("elementor-widget", "widget", "form-item", "banner-text"):
+        wrap = lambda text: f"<div class='{name} {name}-x'><div>{text}</div></div>"
+        body = wrap("<h1>The headline of it</h1>") + wrap(f"<p>{story}</p>") * 3
+        for page in (f"{menu}{body}<footer>Made with care</footer>", f"{menu}<main>{body}</main><footer>Made with care</footer>"):
+            assert main_text(page, trained_tree()).split("\n") == ["The headline of it", story, story, story], page
+
+
+def test_elements_that_only_look_like_unseen_ones():
+    story = ("Some words of a story. " * 12).strip()
+    for tag in ("<video-player src=x>", "<svg class='i'/>", "<svg class=i />", "<svg><path d=''/></svg>", "<scripted-part>", "<button>", "<video src=x>", "<object>"):
+        page = f"<article><p>{story}</p>{tag}<p>{story}</p></article><footer>Made with care</footer>"
+        assert main_text(page, trained_tree()).split("\n") == [story, story], tag
+    assert [b.text for b in text_blocks("<p title=it's>one</p><p title='a > b'>two</p>")] == ["one", "two"]
+
+
+def test_broken_pages_take_linear_time():
+    pieces = ["<script ", "<a b='", '<a b="', "<a ", "<div", "<!--", "<!", "</", "<div>", "</p></b></div></i>", "<video>", "<svg>x", "<p class=", "<a b='>\"", "class = ", "&#"]
+    for piece in pieces:
+        for end in ("", "<p class='>'", '>">', "</script>"):
+            start = time.process_time()
+            text_blocks("<p>Text</p>" + piece * (300_000 // len(piece)) + end)
+            assert time.process_time() - start < 5, (piece, end)
+
+
 def test_pages_table(spark):
     rows = [(1, ARTICLE, "old"), (2, None, "old"), (3, "", "old"), (4, "<nav></nav>", None), (1, ARTICLE, "old"), (None, "<p>tiny", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")

@@ -1,16 +1,19 @@
 """The main text of web pages: flat text blocks, classified by a decision tree.
 
 A page is cut at its block elements into runs of text. Each block is described by
-its words and link density, those of its neighbours, the kind of element it
-stands in, and how much of the page an element around it holds whose name speaks
-of menus, adverts or comments: such a name on a wrapper of the whole page says little. A decision tree, trained on the small labelled table below whenever a
-job starts, tells article text from menus, notices, adverts and the like.
+its words and link density, those of its neighbours, and the kind of element it stands
+in. If an element around it has a name that speaks of menus, adverts or comments, the
+share of the page in elements of that name counts too: where it is nearly all, the name
+says little. A decision tree, trained on the small labelled table below whenever a job
+starts, tells article text from menus, notices, adverts and the like.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -23,7 +26,9 @@ from pyspark.sql.functions import arrow_udf
 from vigil.llm.text import utf8_texts
 
 #: Elements whose content is no text of the page.
-UNSEEN = "script|style|noscript|template|svg|math|iframe|object|textarea|select|button|title|canvas|audio|video"
+UNSEEN = frozenset("script style noscript template svg math iframe object textarea select button title canvas audio video".split())
+#: Those that go on to the end of a page if their end tag is missing. Of the others, only the tag is passed over.
+RAW = frozenset("script style textarea title".split())
 #: Elements that don't end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -37,22 +42,21 @@ MAIN = frozenset("article main".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disclaimer disqus footer form header login menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
 #: With one of these, "header" names the headline of a text.
 TEXT_NAMES = frozenset("article entry post story".split())
 
-TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
-    re.S | re.I,
-)
+#: A tag, in which ">" may stand between the quotes of a value, and one whose quotes are broken.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]+|=\s*+(?:"[^"]*"|'[^']*')?)*+)>""")
+BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+TAG_NAME = re.compile(r"</?[a-zA-Z]")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Made-up pages as people labelled them, a block as (1 for main text, words, words
 #: in links, element it stands in: "main", "aside" or "" for neither). A fifth value is
-#: the share of the page in the closest element named like surroundings, 1 without one.
+#: the share of the page in elements named like the closest one that is named like
+#: surroundings, 1 without one.
 LABELLED = [
     [(0, 1, 1, "aside"), (0, 1, 1, "aside"), (0, 2, 2, "aside"), (0, 9, 0, "aside"), (1, 6, 0, "main"), (1, 80, 2, "main"),
      (1, 1, 0, "main"), (1, 3, 0, "main"), (1, 45, 0, "main"), (0, 12, 0, "aside")],
@@ -106,24 +110,64 @@ class Block:
     share: float
 
 
+def tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, "/" of an end tag, name and attributes of each tag. What a reader
+    doesn't see (comments, scripts and the like) comes as one tag without a name. Every
+    character is read a few times at most, however broken the page is."""
+    at, last, balanced = 0, page.rfind(">"), True
+    endless: set[str] = set()
+    while 0 <= (start := page.find("<", at)) <= last or page.startswith("<!--", start):
+        at = start + 1
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, "", "", ""
+        elif page.startswith(("<!", "<?"), start):
+            at = page.find(">", start) + 1
+            yield start, at, "", "", ""
+        elif TAG_NAME.match(page, start):
+            tag = TAG.match(page, start) if balanced else None
+            if tag is None:  # a quote without an end: from here on, quotes mean nothing
+                balanced, tag = False, BROKEN_TAG.match(page, start)
+            at, name = tag.end(), tag[2].lower()
+            if name in UNSEEN and not tag[1]:
+                if not (name in ("svg", "math") and tag[3].endswith("/")) and name not in endless:
+                    close = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at)
+                    if close:
+                        at = close.end()
+                    elif name in RAW:
+                        at = len(page)
+                    else:
+                        endless.add(name)
+                yield start, at, "", "", ""
+            else:
+                yield start, at, tag[1], name, tag[3]
+
+
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page that have text, in page order. Character references
     are decoded and white space is one space."""
-    blocks: list[tuple[str, int, int, str, int]] = []
+    blocks: list[tuple[str, int, int, str, frozenset[str]]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
-    open_elements: list[tuple[str, str, int]] = []
-    # Words outside links and surroundings: so far, and in each element named like
-    # surroundings (less those before it while it is open). The page is number 0.
-    plain, inside, outermost = 0, [0], ("", "", 0)
+    open_elements: list[tuple[str, str, frozenset[str], frozenset[str]]] = []
+    n_open: Counter[str] = Counter()
+    # Words outside links and surroundings: all, and those in elements named like
+    # surroundings, by name. A name that holds most of a page says little about a block.
+    plain, named_words, open_names = 0, Counter(), Counter()
+    outermost = ("", "", frozenset(), frozenset())
 
     def end_block() -> None:
         nonlocal linked, plain
         words = html.unescape("".join(parts)).split()
         if words:
-            _, place, named = open_elements[-1] if open_elements else outermost
-            blocks.append((" ".join(words), len(words), linked, place, named))
-            plain += max(0, len(words) - linked) if place != "aside" else 0
+            _, place, names, _ = open_elements[-1] if open_elements else outermost
+            blocks.append((" ".join(words), len(words), linked, place, names))
+            if place != "aside":
+                unlinked = max(0, len(words) - linked)
+                plain += unlinked
+                for name in open_names:
+                    named_words[name] += unlinked
         parts.clear()
         linked = 0
 
@@ -134,15 +178,17 @@ def text_blocks(page: str) -> list[Block]:
             linked += len(text.split()) if in_link else 0
 
     def close_element() -> str:
-        name, _, named = open_elements.pop()
-        if named != (open_elements[-1] if open_elements else outermost)[2]:
-            inside[named] += plain
-        return name
-
-    for token in TOKEN.finditer(page):
-        add(page[at : token.start()])
-        at = token.end()
-        closing, name, attributes = token[2], (token[3] or "").lower(), token[4]
+        element, _, _, own_names = open_elements.pop()
+        n_open[element] -= 1
+        for name in own_names:
+            open_names[name] -= 1
+            if not open_names[name]:
+                del open_names[name]
+        return element
+
+    for start, end, closing, name, attributes in tags(page):
+        add(page[at:start])
+        at = end
         if not name:
             continue
         if name in INLINE:
@@ -155,27 +201,26 @@ def text_blocks(page: str) -> list[Block]:
         if name in LOOSE:
             continue
         if not closing:
-            _, place, named = open_elements[-1] if open_elements else outermost
-            names = " ".join(found[1] or found[2] or found[3] or "" for found in NAMES.finditer(attributes)).lower()
-            words = set(re.split(r"[\W_]+", names))
+            _, place, names, _ = open_elements[-1] if open_elements else outermost
+            given = " ".join(found[1] or found[2] or found[3] or "" for found in NAMES.finditer(attributes)).lower()
+            words = set(re.split(r"[\W_]+", given))
             if name in MAIN and place != "aside":
                 place = "main"
             if place == "main" or words & TEXT_NAMES:
                 words.discard("header")
             if name in ASIDE and not (name == "header" and place == "main"):
                 place = "aside"
-            if name == "form" or words & ASIDE_NAMES:
-                named = len(inside)
-                inside.append(-plain)
-            open_elements.append((name, place, named))
-        elif any(name == element for element, _, _ in open_elements):
+            own_names = frozenset(words & ASIDE_NAMES | ({name} if name == "form" else set()))
+            open_names.update(own_names)
+            n_open[name] += 1
+            open_elements.append((name, place, own_names or names, own_names))
+        elif n_open[name]:
             while close_element() != name:
                 pass
     add(page[at:])
     end_block()
-    while open_elements:
-        close_element()
-    return [Block(*block, inside[named] / plain if named and plain else 1.0) for *block, named in blocks]
+    share = lambda names: min((named_words[name] / plain for name in names), default=1.0) if plain else 1.0
+    return [Block(*block, share(names)) for *block, names in blocks]
 
 
 def features(blocks: list[tuple[int, int, str, float]]) -> np.ndarray:
@@ -244,7 +289,8 @@ def extract(page: Column) -> Column:
 
 def extract_pages(pages: DataFrame, html_col: str = "html", text_col: str = "text", n_chars_col: str = "n_chars") -> DataFrame:
     """``pages`` with the main text and its length in characters in place of the HTML.
-    Columns of ``pages`` that have the names of the new ones are replaced."""
+    Columns of ``pages`` that have the names of the new ones are replaced. Repeated rows
+    are each returned, and an empty table gives an empty result."""
     new = {html_col.lower(), text_col.lower(), n_chars_col.lower()}
     rest = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in new]
     found = pages.select(*rest, extract(F.col(f"`{html_col}`")).alias(text_col))
