@@ -1,6 +1,11 @@
+import ast
+import contextlib
+import pathlib
 import random
 import string
+import sysconfig
 from collections import Counter
+from pydoc_data.topics import topics
 
 from vigil.llm.quality import keep_good_documents, quality_report
 
@@ -59,5 +64,59 @@ def test_prose_with_incompressible_passages(make_docs):
     assert [r.doc_id for r in keep_good_documents(make_docs(texts)).collect()] == [1]
 
 
+def public_prose():
+    """English text that comes with every Python: its manual and the descriptions of its
+    modules, without paragraphs that mostly say what others said."""
+    parts = [part for topic in topics.values() for part in topic.split("\n\n")]
+    for path in sorted(pathlib.Path(sysconfig.get_path("stdlib")).rglob("*.py")):
+        if "test" not in str(path) and "site-packages" not in str(path):
+            with contextlib.suppress(SyntaxError, ValueError, RecursionError):
+                nodes = ast.walk(ast.parse(path.read_text(encoding="utf-8")))
+                found = [ast.get_docstring(node) or "" for node in nodes if isinstance(node, (ast.Module, ast.ClassDef, ast.FunctionDef))]
+                parts += [part for text in found for part in text.split("\n\n")]
+    kept, seen = [], set()
+    for part in parts:
+        words = part.split()
+        windows = set(zip(words, words[1:], words[2:], strict=False))
+        if len(words) > 30 and ". " in part and ">>>" not in part and len(windows & seen) < 0.25 * len(words):
+            kept.append(part)
+            seen |= windows
+    return "\n\n".join(kept)
+
+
+CYRILLIC = str.maketrans(
+    "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "абцдефгхийклмнопярстувжшызАБЦДЕФГХИЙКЛМНОПЯРСТУВЖШЫЗ"
+)
+# The first articles of the Universal Declaration of Human Rights.
+RUSSIAN = """Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны
+поступать в отношении друг друга в духе братства. Каждый человек должен обладать всеми правами и всеми свободами, провозглашенными
+настоящей Декларацией, без какого бы то ни было различия, как-то в отношении расы, цвета кожи, пола, языка, религии, политических
+или иных убеждений, национального или социального происхождения, имущественного, сословного или иного положения. Каждый человек
+имеет право на жизнь, на свободу и на личную неприкосновенность. Никто не должен содержаться в рабстве или в подневольном состоянии;
+рабство и работорговля запрещаются во всех их видах."""
+
+
+def test_real_prose_of_all_lengths_is_kept(make_docs):
+    prose_text = public_prose()
+    sizes = [2_000 * 4**i for i in range(6) if 2_000 * 4**i <= len(prose_text)]
+    assert sizes[-1] >= 500_000
+    texts = {i: prose_text[:size] for i, size in enumerate(sizes)} | {10 + i: prose_text[-size:] for i, size in enumerate(sizes)}
+    texts |= {20 + i: text.translate(CYRILLIC) for i, text in texts.items()} | {50: RUSSIAN, 51: prose_text}
+    report = {r.doc_id: r for r in quality_report(make_docs(texts)).collect()}
+    assert {i: report[i] for i in texts if not report[i].kept} == {}
+
+
+def test_repetitive_and_random_text_of_all_lengths_is_rejected(make_docs):
+    rng = random.Random(12)
+    texts = {}
+    for i, size in enumerate([2_000 * 4**i for i in range(6)]):
+        # Made up for the test: a template filled with numbers, and keys.
+        listing = " ".join(f"buy {rng.randrange(10**5)} cheap {rng.randrange(10**5)} now" for _ in range(size // 22))
+        keys = " ".join("".join(rng.choices(string.printable[:94], k=40)) for _ in range(size // 41 + 10))
+        texts |= {i: listing, 10 + i: listing.translate(CYRILLIC), 20 + i: keys[: max(size, 2_500)]}
+    report = {r.doc_id: r for r in quality_report(make_docs(texts)).collect()}
+    assert {i: report[i] for i in texts if report[i].kept} == {}
+
+
 def test_empty_table(make_docs):
     assert quality_report(make_docs({})).collect() == []
