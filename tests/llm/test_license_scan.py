@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -20,8 +21,11 @@ def brute_force(texts, min_containment=0.8):
     for doc_id, text in texts.items():
         for name, notice in NOTICES.items():
             length = min(5, len(words_of(notice)))
-            own = set(shingles(notice, length))
-            if len(own & set(shingles(text, length))) >= min_containment * len(own):
+            own, theirs = set(shingles(notice, length)), set(shingles(text, length))
+            decisive = [tuple(words_of(part)) for part in re.findall(r"\{(.*?)\}", notice, re.S)]
+            holds = lambda shingle, part: any(shingle[i : i + len(part)] == part for i in range(length))
+            told_apart = all(any(holds(shingle, part) for shingle in own & theirs) for part in decisive)
+            if told_apart and len(own & theirs) >= min_containment * len(own):
                 out.add((doc_id, name))
     return out
 
@@ -31,17 +35,50 @@ def test_notices_among_other_words(make_docs, odd_texts):
     filler = lambda n: " ".join(rng.choices(["licensed", "under", "the", "license", "work", "grüße", "42"], k=n))
     texts = {i: text for i, text in odd_texts if i is not None}
     for number, notice in enumerate([*NOTICES.values()] * 4):
-        words = notice.split()
+        words = re.sub("[{}]", "", notice).split()
         if number % 4 == 3 and len(words) > 25:
             words[2] = "changed"
         texts[100 + number] = f"{filler(number)}\n{'  '.join(words).upper()}\n{filler(number % 7)}"
-    texts[99] = notice + " " + notice
+    texts[99] = " ".join(words * 2)
     found = find_licenses(make_docs(texts)).collect()
     assert {(r.doc_id, r.license) for r in found} == brute_force(texts)
     assert len(found) == len({(r.doc_id, r.license) for r in found})
     assert all(r.first_word <= r.doc_id - 100 + 1 for r in found if r.doc_id >= 100)
 
 
+def test_versions_are_told_apart(make_docs):
+    # Public wording of the titles and notices of related licences.
+    free = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    names = {
+        "GPL-2.0": ("program", "General Public", "2"),
+        "GPL-3.0": ("program", "General Public", "3"),
+        "LGPL-2.1": ("library", "Lesser General Public", "2.1"),
+        "LGPL-3.0": ("library", "Lesser General Public", "3"),
+        "AGPL-3.0": ("program", "Affero General Public", "3"),
+    }
+    dates = {"GPL-2.0": "June 1991", "GPL-3.0": "29 June 2007", "LGPL-2.1": "February 1999", "LGPL-3.0": "29 June 2007", "AGPL-3.0": "19 November 2007"}
+    texts, expected = {}, {}
+    for number, (name, (thing, title, version)) in enumerate(names.items(), 1):
+        texts |= {number: free.format(thing, title, version), 10 + number: f"GNU {title} License\n Version {version}, {dates[name]}\n\nCopyright"}
+        expected |= {number: {name}, 10 + number: {name}}
+    texts[21], expected[21] = free.format("program", "General Public", "4"), set()
+    found = find_licenses(make_docs(texts)).collect()
+    assert {i: {r.license.split("/")[0] for r in found if r.doc_id == i} for i in texts} == expected
+
+
+LICENSE_TEXTS = "/usr/share/common-licenses"
+
+
+@pytest.mark.skipif(not os.path.isdir(LICENSE_TEXTS), reason="the system has no licence texts")
+def test_whole_licence_texts(make_docs):
+    names = {name: f"{name}.0" if re.fullmatch(r"A?L?GPL-\d", name) else name for name in os.listdir(LICENSE_TEXTS) if re.search(r"\d$", name)}
+    texts = {i: open(f"{LICENSE_TEXTS}/{name}", encoding="utf-8").read() for i, name in enumerate(sorted(names))}
+    found = find_licenses(make_docs(texts)).collect()
+    for i, name in enumerate(sorted(names)):
+        licenses = {r.license.split("/")[0] for r in found if r.doc_id == i}
+        assert licenses - {"LicenseRef-All-Rights-Reserved"} == {names[name]}
+
+
 def test_odd_input(make_docs, odd_texts):
     assert find_licenses(make_docs({})).collect() == []
     assert find_licenses(make_docs(odd_texts)).collect() == []

@@ -11,7 +11,8 @@ that are equal always agree.
 
 The shingles of retrieved windows are then compared with the templates' own. A
 template is reported for a document that has at least ``min_containment`` of its
-shingles close to each other, with where they begin.
+shingles close to each other, with where they begin. Shingles that hold the words by
+which licences and their versions differ must be among them.
 
 The templates' window values are a few thousand numbers, whatever the size of
 the corpus; they are part of the plan. Texts are read once and never shuffled.
@@ -19,6 +20,8 @@ the corpus; they are part of the plan. Texts are read once and never shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,27 +31,52 @@ SHINGLE = 5
 PERMUTATIONS = 12
 WINDOWS = "array<struct<position: int, first: bigint, second: bigint>>"
 
-#: Public licence notices, by SPDX identifier and a number for its wording.
+#: Public licence notices, by SPDX identifier and a number for its wording. Notices of
+#: different licences may differ in a few words only. Those are in braces: a text has the
+#: notice only if it has them, in their place among the words around them.
 NOTICES = {
     "Apache-2.0/1": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0/2": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0""",
+    "Apache-2.0/3": "Apache License Version 2.0, January 2004",
     "MIT/1": "Released under the MIT License.",
     "MIT/2": "Licensed under the MIT License.",
     "MIT/3": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction""",
-    "GPL-3.0/1": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0/2": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License""",
-    "GPL-2.0/1": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation; either version 2 of the License""",
-    "LGPL-3.0/1": """it under the terms of the GNU Lesser General Public License as published by the Free Software
-        Foundation, either version 3 of the License""",
+    "GPL-1.0/1": "{GNU GENERAL} PUBLIC LICENSE {Version 1}, February 1989",
+    "GPL-2.0/1": """This program is free software; you can redistribute it and/or modify it under the terms of the {GNU
+        General} Public License as published by the Free Software Foundation; either {version 2 of} the License""",
+    "GPL-2.0/2": "{GNU GENERAL} PUBLIC LICENSE {Version 2}, June 1991",
+    "GPL-2.0/3": "This work is licensed under the {GNU General} Public License, {version 2}.",
+    "GPL-3.0/1": "This work is licensed under the {GNU General} Public License, {version 3}.",
+    "GPL-3.0/2": """This program is free software: you can redistribute it and/or modify it under the terms of the {GNU
+        General} Public License as published by the Free Software Foundation, either {version 3 of} the License""",
+    "GPL-3.0/3": "{GNU GENERAL} PUBLIC LICENSE {Version 3}, 29 June 2007",
+    "LGPL-2.0/1": "GNU {LIBRARY GENERAL} PUBLIC LICENSE {Version 2}, June 1991",
+    "LGPL-2.1/1": """it under the terms of the GNU {Lesser General} Public License as published by the Free Software
+        Foundation; either {version 2.1 of} the License""",
+    "LGPL-2.1/2": "GNU {LESSER GENERAL} PUBLIC LICENSE {Version 2.1}, February 1999",
+    "LGPL-3.0/1": """it under the terms of the GNU {Lesser General} Public License as published by the Free Software
+        Foundation, either {version 3 of} the License""",
+    "LGPL-3.0/2": "GNU {LESSER GENERAL} PUBLIC LICENSE {Version 3}, 29 June 2007",
+    "AGPL-3.0/1": """it under the terms of the GNU {Affero General} Public License as published by the Free Software
+        Foundation, either {version 3 of} the License""",
+    "AGPL-3.0/2": "GNU {AFFERO GENERAL} PUBLIC LICENSE {Version 3}, 19 November 2007",
+    "GFDL-1.2/1": "GNU Free Documentation License {Version 1.2}, November 2002",
+    "GFDL-1.3/1": "GNU Free Documentation License {Version 1.3}, 3 November 2008",
+    "MPL-1.1/1": "MOZILLA PUBLIC LICENSE {Version 1.1}",
     "MPL-2.0/1": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD-3-Clause/1": """Redistribution and use in source and binary forms, with or without modification, are permitted
+    "MPL-2.0/2": "Mozilla Public License {Version 2.0}",
+    "Artistic-1.0/1": """The intent of this document is to state the conditions under which a Package may be copied, such that
+        the Copyright Holder maintains some semblance of artistic control over the development of the package""",
+    # All BSD licences begin so; the one of three clauses also has the second passage.
+    "LicenseRef-BSD/1": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""",
+    "BSD-3-Clause/1": """nor the names of its contributors may be used to endorse or promote products derived from this
+        software without specific prior written permission""",
     "LicenseRef-All-Rights-Reserved/1": "All rights reserved.",
+    "CC0-1.0/1": "Creative Commons Legal Code CC0 1.0 Universal",
     "CC-BY-4.0/1": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0/1": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0/1": "Licensed under CC BY-NC 4.0.",
@@ -110,6 +138,16 @@ def _minima() -> list[Column]:
     return [F.least(*[F.col(c).bitwiseXOR(F.lit(mask)) for c in ("first", "second")]) for mask in _MASKS]
 
 
+def decisive_words(notice: str) -> list[tuple[int, int]]:
+    """First and last word number of each part of a notice that is in braces."""
+    spans, n_words = [], 0
+    for number, part in enumerate(re.split(r"[{}]", notice)):
+        first, n_words = n_words, n_words + len(re.findall(r"[^\W_]+", part))
+        if number % 2:
+            spans.append((first, n_words - 1))
+    return spans
+
+
 def _with_shingles(table: DataFrame, text: Column) -> DataFrame:
     return table.withColumn("words", _words(text)).withColumn("shingles", _shingles(F.col("words")))
 
@@ -127,12 +165,19 @@ def find_licenses(
     shingles found, and ``first_word`` the number of the word, from 0, where the
     best occurrence begins. Case, punctuation and white space don't matter. Texts
     that are NULL or empty have no notice. Rows that repeat an id count as one
-    document. Notices need a word.
+    document. Notices need a word; what stands in braces must be found with the words
+    around it (see ``NOTICES``).
     """
     spark = docs.sparkSession
     words = F.col("words")
     longest = F.coalesce(*[F.when(F.size(words) >= n, _shingles(words, n)) for n in range(SHINGLE, 0, -1)])
-    templates = spark.createDataFrame(list(notices.items()), "license string, notice string")
+    spans = {name: decisive_words(notice) for name, notice in notices.items()}
+    if any(last - first >= SHINGLE for marked in spans.values() for first, last in marked):
+        raise ValueError(f"braces may hold {SHINGLE} words at most")
+    templates = spark.createDataFrame(
+        [(name, notice, spans[name]) for name, notice in notices.items()],
+        "license string, notice string, decisive array<struct<first: int, last: int>>",
+    )
     templates = templates.withColumn("words", _words(F.col("notice"))).withColumn("shingles", longest).cache()
     brief: dict[int, list[int]] = {}
     for row in templates.where(F.size(words) < SHINGLE).select("license", F.size(words).alias("n"), "shingles").collect():
@@ -148,9 +193,16 @@ def find_licenses(
     ).replace(f"{-2**63}L", f"({-2**63 + 1}L - 1L)")
 
     own = templates.select(
-        "license", F.size(F.array_distinct("shingles")).alias("n_shingles"), F.posexplode("shingles").alias("offset", "shingle")
+        "license",
+        "decisive",
+        F.least(F.size("words"), F.lit(SHINGLE)).alias("length"),
+        F.size(F.array_distinct("shingles")).alias("n_shingles"),
+        F.posexplode("shingles").alias("offset", "shingle"),
     )
-    own = broadcast_if_small(own.groupBy("license", "n_shingles", "shingle").agg(F.min("offset").alias("offset")), 100_000)
+    within = lambda span: (span["first"] >= F.col("offset")) & (span["last"] < F.col("offset") + F.col("length"))
+    own = own.withColumn("decides", F.filter("decisive", within)).groupBy("license", "decisive", "n_shingles", "shingle")
+    own = own.agg(F.min("offset").alias("offset"), F.flatten(F.collect_list("decides")).alias("decides"))
+    own = broadcast_if_small(own.withColumn("n_decisive", F.size("decisive")).drop("decisive"), 100_000)
     texts = _with_shingles(
         docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), F.col("text")
     ).drop("text")
@@ -165,13 +217,15 @@ def find_licenses(
     )
     # An occurrence may lie across two places, so each also counts for the one before.
     near = hits.withColumn("place", F.explode(F.array(F.col("place"), F.col("place") - 1)))
-    found = near.groupBy("id", "license", "n_shingles", "place").agg(
-        F.size(F.collect_set("shingle")).alias("n_found"), F.min("begins").alias("begins")
+    found = near.groupBy("id", "license", "n_shingles", "n_decisive", "place").agg(
+        F.size(F.collect_set("shingle")).alias("n_found"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("decides")))).alias("n_decided"),
+        F.min("begins").alias("begins"),
     )
     share = F.col("n_found") / F.col("n_shingles")
     best = F.max(F.struct(share.alias("containment"), (-F.greatest("begins", F.lit(0))).alias("before")))
     return (
-        found.where(share >= min_containment)
+        found.where((share >= min_containment) & (F.col("n_decided") == F.col("n_decisive")))
         .groupBy("id", "license")
         .agg(best.alias("best"))
         .select(
