@@ -66,3 +66,12 @@ def test_held_out_documents(spark, data_root):
     hits = sum(r.toxic == 1 and r.score >= 0.3 for r in rows)
     assert hits / sum(r.toxic for r in rows) > 0.85
     assert hits / sum(r.score >= 0.3 for r in rows) > 0.9
+
+
+def test_tables_without_texts_of_both_labels(spark, make_docs):
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, None), (None, 1), (1, 1)], "doc_id long, toxic int")
+    scores = lambda docs, model: [r.score for r in docs.select(toxicity(spark, F.col("text"), model).alias("score")).collect()]
+    docs = make_docs({1: "one text", 2: "another", 3: None})
+    assert scores(make_docs({}), train(make_docs({}), labels)) == []
+    for known, expected in ((labels.limit(0), 0), (labels.where("toxic = 0"), 0), (labels.where("toxic = 1"), 1)):
+        assert scores(docs, train(docs, known)) == pytest.approx([expected] * 3, abs=1e-6)

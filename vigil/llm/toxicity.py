@@ -34,6 +34,7 @@ LEAST_SIMILARITY = 0.35  # below it, words count as unlike
 SHARPNESS = 2
 N_LANDMARKS, MOST_ALIKE = 48, 0.6
 TRAIN_TOXIC, TRAIN_CLEAN = 2_000, 4_000
+TRAIN_BYTES = 32_768  # longer texts are not trained on
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\S[ \t]){2,}\S(?!\S)")
 
 MARKS = re.compile(r"[\W_]+")
@@ -234,21 +235,28 @@ def fit(texts: list[str], toxic: np.ndarray, ridge: float = 1.0) -> Model:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """Train on at most ``TRAIN_TOXIC`` texts with label 1 and ``TRAIN_CLEAN`` with
-    label 0, chosen by a hash of the id. Rows without a label or text are passed over."""
+    label 0, chosen by a hash of the id. Rows without a label or text are passed over, and
+    so are texts of over ``TRAIN_BYTES`` bytes; of rows that share an id, one is used. So
+    at most about 200 MB reach the driver, whatever the tables' size. Without texts of both
+    labels nothing tells texts apart: all score the share of label 1, or 0 if none is known."""
     label = F.col(f"`{label_col}`")
-    wanted = labels.select(F.col(f"`{id_col}`").alias("id"), (label == 1).alias("toxic")).where(label.isNotNull())
+    wanted = labels.select(F.col(f"`{id_col}`").alias("id"), (label == 1).alias("toxic")).where(label.isNotNull()).dropDuplicates(["id"])
     order = F.xxhash64("id", F.lit("sample"))
     chosen = wanted.where("toxic").orderBy(order).limit(TRAIN_TOXIC).union(
         wanted.where("NOT toxic").orderBy(order).limit(TRAIN_CLEAN)
     )
     rows = (
         docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-        .where("text IS NOT NULL")
+        .where(F.octet_length("text") <= TRAIN_BYTES)
         .join(F.broadcast(chosen), "id")
+        .dropDuplicates(["id"])
         .select("text", "toxic")
         .collect()
     )
-    return fit([row.text for row in rows], np.array([row.toxic for row in rows], dtype=bool))
+    toxic = np.array([row.toxic for row in rows], dtype=bool)
+    if toxic.all() or not toxic.any():
+        return Model(["any"], np.zeros(2), 0.0, 0.0, 30.0 if toxic.any() else -30.0)
+    return fit([row.text for row in rows], toxic)
 
 
 _kernels: dict[int, TextKernel] = {}
