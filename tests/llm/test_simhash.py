@@ -3,7 +3,7 @@ import random
 import numpy as np
 import xxhash
 
-from vigil.llm.simhash import drop_near_duplicates, fingerprint_groups, fuzzy_keys, near_duplicates
+from vigil.llm.simhash import drop_near_duplicates, fingerprint_groups, fuzzy_keys, near_duplicates, thinned_links
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -90,6 +90,37 @@ def test_crowded_buckets_are_compared_in_blocks(spark):
         assert {r.node: r.component for r in fingerprint_groups(table, bucket_rows=bucket_rows).collect()} == linked
 
 
+def test_dense_groups_have_few_links(spark):
+    rng = random.Random(11)
+    near = set()
+    while len(near) < 2_000:  # copies of one text with up to 3 changed bits
+        near.add(0x123456789ABCDEF ^ sum(1 << bit for bit in rng.sample(range(62), rng.randrange(4))))
+    prints = np.array(sorted(near))
+    keys = {}
+    for buckets, members in fuzzy_keys(prints):
+        for bucket, member in zip(buckets.tolist(), members.tolist(), strict=True):
+            keys.setdefault(bucket, []).append(member)
+    links = {(members[0], other) for members in map(sorted, keys.values()) for other in members[1:] if (members[0] ^ other).bit_count() <= 4}
+    assert len(links) > 20_000
+    thinned = [tuple(link) for link in thinned_links(spark.createDataFrame(sorted(links), "src long, dst long")).collect()]
+    assert len(thinned) < 2 * len(prints)
+
+    def groups(pairs):
+        parent = {int(node): int(node) for node in prints}
+
+        def root(node):
+            while parent[node] != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for one, two in pairs:
+            parent[max(root(one), root(two))] = min(root(one), root(two))
+        return {node: root(node) for node in parent}
+
+    assert groups(thinned) == groups(links)
+
+
 def test_empty_table(make_docs):
     assert near_duplicates(make_docs({})).collect() == []
     assert drop_near_duplicates(make_docs({})).collect() == []

@@ -21,7 +21,9 @@ Finding the links without comparing all pairs:
   that are compared pairwise in tasks of their own.
 
 A key's fingerprints give one link from each connected set's smallest member to
-each other member, not all pairs: the groups are the same.
+each other member, not all pairs: the groups are the same. In a dense group these
+smallest members differ from key to key, so most links say what others say already.
+They are thinned to about one for each fingerprint before components are sought.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.exact_dedup import text_digest
@@ -43,6 +45,7 @@ from vigil.operators.components import connected_components, stored
 HASH_SEED = 42
 GOLAY_GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # lowest bit and width
+FINGERPRINTS_PER_TASK = 20_000
 BUCKET_ROWS = 20_000  # distinct fingerprints that one task compares with each other
 
 
@@ -177,19 +180,35 @@ def _split_crowded(keys: DataFrame, bucket_rows: int) -> DataFrame:
     )
 
 
+def thinned_links(links: DataFrame, passes: int = 3) -> DataFrame:
+    """Fewer ``(src, dst)`` with the same connections; ``src`` is the smaller end.
+
+    Of a fingerprint's links to smaller ones, the one to the smallest, ``m``, stays. Each
+    of the others is replaced by a link from ``m`` to its smaller end, which many
+    fingerprints of a group have in common.
+    """
+    smallest = F.min("src").over(Window.partitionBy("dst"))
+    for _ in range(passes):
+        links = links.repartition("dst").distinct().withColumn("smallest", smallest)
+        links = links.select(F.col("smallest").alias("src"), F.when(F.col("src") == F.col("smallest"), F.col("dst")).otherwise(F.col("src")).alias("dst"))
+    return links.distinct()
+
+
 def fingerprint_groups(prints: DataFrame, max_distance: int = 4, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``(node, component)`` for each distinct fingerprint of ``prints(print)`` that
     has a link; fingerprints without one are left out."""
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be from 0 to 4: the keys find no pairs beyond")
-    keys = prints.mapInArrow(_keys, "bucket long, print long")
+    # Each fingerprint becomes about a hundred keys, so a few of them are work for a task.
+    n_tasks = prints.count() // FINGERPRINTS_PER_TASK + 1
+    keys = prints.repartition(n_tasks, "print").mapInArrow(_keys, "bucket long, print long")
     links = (
         _split_crowded(keys, bucket_rows)
         .repartition("bucket")
         .sortWithinPartitions("bucket", "print")
         .mapInArrow(partial(_links, max_distance=max_distance), "src long, dst long")
     )
-    return connected_components(links)
+    return connected_components(thinned_links(links))
 
 
 def near_duplicates(
