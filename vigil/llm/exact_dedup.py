@@ -69,7 +69,7 @@ def _merge_runs(batches: Iterator[pa.RecordBatch], largest: bool) -> Iterator[pa
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", fan_in: int = 16
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", fan_in: int = 2
 ) -> DataFrame:
     """One row per row of ``docs``: ``(id, keep_id, group_size, kept, text_sha256)``.
 
