@@ -75,7 +75,8 @@ def test_parquet_orphans_are_unlogged_old_files(spark, scratch):
     shutil.copy(os.path.join(table, live[0]), os.path.join(table, "part-99998-leftover.parquet"))
     shutil.copy(os.path.join(table, live[0]), os.path.join(table, "part-99999-recent.parquet"))
     old = time.time() - 10 * 24 * 3600
-    os.utime(os.path.join(table, "part-99998-leftover.parquet"), (old, old))
+    for name in [*live, "part-99998-leftover.parquet"]:  # the table's own files stay, however old
+        os.utime(os.path.join(table, name), (old, old))
     found = [r["path"].rsplit("/", 1)[-1] for r in parquet_orphan_files(spark, table).collect()]
     assert found == ["part-99998-leftover.parquet"]
     assert parquet_orphan_files(spark, source).count() == 0

@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -221,21 +220,22 @@ def _normalise(path: Column) -> Column:
     return F.regexp_replace(path, r"^file:/+", "file:/")
 
 
-def sink_live_files(spark, table_path: str) -> DataFrame | None:
-    """Files a Parquet streaming sink has committed, from its ``_spark_metadata``
-    log, read as a distributed text table; None when the table has no log."""
-    log_glob = f"{table_path.rstrip('/')}/_spark_metadata/*"
-    try:
-        lines = spark.read.text(log_glob)
-        lines.schema
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
+def sink_log(spark, table_path: str) -> DataFrame | None:
+    """``path, size, modified_ms`` of the files that a streaming file sink has committed,
+    from its ``_spark_metadata`` log; None when the table has no log."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/_spark_metadata")
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
-    entries = lines.where(F.col("value").startswith("{")).select(
-        F.from_json("value", "path string, action string").alias("e")
-    )
-    return entries.where(F.col("e.action") == F.lit("add")).select(_normalise(F.col("e.path")).alias("path"))
+    # Spark's file sources pass over every path below a folder whose name begins with "_".
+    lines = spark.sparkContext.textFile(f"{folder.toString()}/*")
+    entries = spark.read.schema("path string, size long, modificationTime long, action string").json(lines)
+    return entries.where(F.col("action") == F.lit("add")).select("path", "size", F.col("modificationTime").alias("modified_ms"))
+
+
+def sink_live_files(spark, table_path: str) -> DataFrame | None:
+    """Paths of the files that a streaming file sink has committed."""
+    log = sink_log(spark, table_path)
+    return None if log is None else log.select(_normalise(F.col("path")).alias("path"))
 
 
 def _normalised_root(table_path: str) -> str:

@@ -181,6 +181,11 @@ def _is_one_json_value(text: F.Column) -> F.Column:
     return F.coalesce(F.get(items, F.lit(1)) == F.lit("end"), F.lit(False))
 
 
+def is_json_object(text: F.Column) -> F.Column:
+    """Whether a payload is one JSON object and nothing else; false for NULL."""
+    return F.json_object_keys(text).isNotNull() & _is_one_json_value(text)
+
+
 def classify_payloads(records: DataFrame, spec: TopicSpec) -> DataFrame:
     """Add payload classification flags to one topic's broker records.
 

@@ -3,7 +3,6 @@ report table."""
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from vigil.operators.report import REPORT_COLUMNS, REPORT_KEY, upsert_reports
+from vigil.sources.filesets import Change, FileSet, Version
 from vigil.topics import TopicSpec
 
 
@@ -74,53 +74,40 @@ class ServingSink:
 class ReportTable:
     """The daily report table, keyed by (log_type, report_date).
 
-    A report table holds about three rows a day, so it is stored as Parquet
-    partitioned by report month. An upsert merges its rows into the current
-    rows of their months (replacing rows with the same key), stages the
-    result under ``_staging`` (ignored by readers) and replaces just those
-    month partitions in one job (dynamic partition overwrite). Other months
-    are not touched, and re-running an upsert writes the same rows.
+    A report table holds about three rows a day, so each upsert writes it anew and
+    publishes it in one step. Of two jobs that write at once, the second starts again
+    from the first one's rows, so both keep theirs; re-running an upsert writes the
+    same rows.
     """
 
     path: str
+    format: str = "parquet"
 
-    PARTITION = "report_month"
     SCHEMA = "report_date date, log_type string, total bigint, top_ip string"
 
+    @property
+    def table(self) -> FileSet:
+        return FileSet(self.path, self.format)
+
     def ensure(self, spark: SparkSession, initial: DataFrame | None = None) -> None:
         """Create the table if absent, from ``initial`` rows or empty."""
-        if table_exists(spark, self.path):
-            return
         if initial is None:
             initial = spark.createDataFrame([], self.SCHEMA)
-        self._replace_months(initial.select(*REPORT_COLUMNS).dropDuplicates(REPORT_KEY))
-
-    def _replace_months(self, rows: DataFrame) -> None:
-        (
-            rows.select(*REPORT_COLUMNS, F.date_format("report_date", "yyyy-MM").alias(self.PARTITION))
-            .repartition(self.PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.PARTITION)
-            .parquet(self.path)
-        )
+        rows = initial.select(*REPORT_COLUMNS).dropDuplicates(REPORT_KEY)
+        self.table.change(spark, lambda base: None if base.number else Change(self.table.write(rows.coalesce(1))))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by (log_type, report_date)."""
         spark = rows.sparkSession
-        staging = f"{self.path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-        # Materialise the new rows once (computing them may be a whole report).
-        rows.select(*REPORT_COLUMNS).dropDuplicates(REPORT_KEY).write.mode("errorifexists").parquet(f"{staging}/new")
-        rows = spark.read.parquet(f"{staging}/new")
-        # The months an upsert touches: a handful of values.
-        months = [r[0] for r in rows.select(F.date_format("report_date", "yyyy-MM")).distinct().collect()]
-        merged = upsert_reports(self.read(spark, months), rows)
-        merged.write.mode("errorifexists").parquet(f"{staging}/merged")
-        self._replace_months(spark.read.parquet(f"{staging}/merged"))
-
-    def read(self, spark: SparkSession, months: list[str] | None = None) -> DataFrame:
-        # A table without rows has no file to take the schema from.
-        table = spark.read.schema(f"{self.SCHEMA}, {self.PARTITION} string").parquet(self.path)
-        if months is not None:
-            table = table.where(F.col(self.PARTITION).isin(months))
-        return table.select(*REPORT_COLUMNS)
+        # Write the new rows once: computing them may be a whole report.
+        new = list(self.table.write(rows.select(*REPORT_COLUMNS).dropDuplicates(REPORT_KEY)))
+
+        def merge(base: Version) -> Change:
+            before = self.table.read(spark, self.SCHEMA, list(base.files))
+            merged = upsert_reports(before, self.table.read(spark, self.SCHEMA, new))
+            return Change(self.table.write(merged.coalesce(1)), frozenset(base.files))
+
+        self.table.change(spark, merge)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark, self.SCHEMA)

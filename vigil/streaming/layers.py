@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigil.operators.detect import detector_rows, windowed_counts
 from vigil.operators.ingest import BRONZE_SCHEMA, bronze_envelope, silver_parse
 from vigil.sources.broker import TopicSource
+from vigil.sources.filesets import FileSet
 from vigil.sources.sinks import ServingSink
 from vigil.topics import TopicSpec
 
@@ -43,9 +44,10 @@ def gold_stream_query_name(gold_path: str) -> str:
 @dataclass(frozen=True)
 class LakePaths:
     """Folder layout of one lakehouse: tables per layer and topic, plus one
-    checkpoint per (layer, topic) query."""
+    checkpoint per (layer, topic) query. ``format`` is how Spark stores the tables."""
 
     root: str
+    format: str = "parquet"
 
     def bronze(self, spec: TopicSpec) -> str:
         return f"{self.root}/bronze/{spec.topic}"
@@ -59,6 +61,12 @@ class LakePaths:
     def checkpoint(self, layer: str, spec: TopicSpec) -> str:
         return f"{self.root}/checkpoints/{layer}_{spec.topic}"
 
+    def table(self, layer: str, spec: TopicSpec) -> FileSet:
+        """The stored table that maintenance and reports work on. Streams land rows in the
+        folders above; the hourly job takes their files over into the Bronze and Silver tables."""
+        name = f"{spec.detector}_metrics" if layer == "gold" else spec.topic
+        return FileSet(f"{self.root}/tables/{layer}/{name}", self.format)
+
     @property
     def serving(self) -> str:
         return f"{self.root}/serving"
@@ -75,7 +83,7 @@ def start_bronze(
     records = source.read_stream(spark, spec.topic)
     return (
         bronze_envelope(records)
-        .writeStream.format("parquet")
+        .writeStream.format(lake.format)
         .outputMode("append")
         .option("checkpointLocation", lake.checkpoint("bronze", spec))
         .queryName(f"bronze_{spec.topic}_{zlib.crc32(lake.root.encode()):08x}")
@@ -91,10 +99,10 @@ def start_silver(
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     for k, v in (FILES_PER_BATCH if options is None else options).items():
         reader = reader.option(k, v)
-    bronze = reader.parquet(lake.bronze(spec))
+    bronze = reader.format(lake.format).load(lake.bronze(spec))
     return (
         silver_parse(bronze, spec)
-        .writeStream.format("parquet")
+        .writeStream.format(lake.format)
         .outputMode("append")
         .option("checkpointLocation", lake.checkpoint("silver", spec))
         .queryName(f"silver_{spec.topic}_{zlib.crc32(lake.root.encode()):08x}")
@@ -112,7 +120,7 @@ class GoldSnapshotWriter:
     them replays the batch, which rewrites the same Gold snapshot.
     """
 
-    def __init__(self, spec: TopicSpec, gold_path: str, serving: ServingSink | None):
+    def __init__(self, spec: TopicSpec, gold_path: str | FileSet, serving: ServingSink | None):
         self.spec = spec
         self.gold_path = gold_path
         self.serving = serving
@@ -122,25 +130,30 @@ class GoldSnapshotWriter:
         try:
             if batch.isEmpty():
                 return
-            batch.write.mode("overwrite").parquet(self.gold_path)
+            if isinstance(self.gold_path, FileSet):
+                self.gold_path.replace(batch, {"silver_version": None})
+            else:
+                batch.write.mode("overwrite").parquet(self.gold_path)
             if self.serving is not None:
                 self.serving.append(batch, self.spec, batch_id)
         finally:
             batch.unpersist()
 
 
-def silver_stream(spark: SparkSession, spec: TopicSpec, silver_path: str, options: dict | None = None) -> DataFrame:
+def silver_stream(
+    spark: SparkSession, spec: TopicSpec, silver_path: str, options: dict | None = None, file_format: str = "parquet"
+) -> DataFrame:
     reader = spark.readStream.schema(spec.silver_schema)
     for k, v in (FILES_PER_BATCH if options is None else options).items():
         reader = reader.option(k, v)
-    return reader.parquet(silver_path)
+    return reader.format(file_format).load(silver_path)
 
 
 def start_gold(
     spark: SparkSession,
     spec: TopicSpec,
     silver_path: str,
-    gold_path: str,
+    gold_path: str | FileSet,
     checkpoint: str,
     serving: ServingSink | None = None,
     trigger: dict | None = None,
@@ -150,14 +163,17 @@ def start_gold(
 
     The watermark is declared as the topic's lateness allowance; in complete
     mode Spark keeps every window, so no late row is dropped and the final
-    Gold table equals the batch result.
+    Gold table equals the batch result. If ``gold_path`` is a :class:`FileSet`, each
+    snapshot is published in one step.
     """
-    counts = windowed_counts(detector_rows(silver_stream(spark, spec, silver_path, options), spec), spec, spec.lateness)
+    table = gold_path if isinstance(gold_path, FileSet) else None
+    silver = silver_stream(spark, spec, silver_path, options, table.format if table else "parquet")
+    counts = windowed_counts(detector_rows(silver, spec), spec, spec.lateness)
     return (
         counts.writeStream.outputMode("complete")
         .foreachBatch(GoldSnapshotWriter(spec, gold_path, serving))
         .option("checkpointLocation", checkpoint)
-        .queryName(gold_stream_query_name(gold_path))
+        .queryName(gold_stream_query_name(table.path if table else gold_path))
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
