@@ -18,6 +18,7 @@ from vigil.sources.filesets import Change, FileSet, VersionTaken
 from vigil.sources.sinks import ReportTable
 from vigil.sources.tables import read_silver, read_table, table_glob
 from vigil.streaming.layers import LakePaths, start_gold
+from vigil.streaming.modes import start_gold_added
 from vigil.topics import ALL_TOPICS, AUTH, FIREWALL
 
 NUMBERS = "n long, name string"
@@ -163,6 +164,25 @@ def test_jobs_on_one_lasting_lakehouse(spark, sf001, scratch, file_format):
         assert rows(lake.table("gold", spec).read(spark, gold_schema(spark, spec))) == rows(gold_table(silver, spec))
 
 
+def test_a_gold_stream_continues_with_more_partitions(spark, sf001, scratch):
+    silver, gold = read_silver(spark, sf001, AUTH), FileSet(f"{scratch}/gold")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for part, partitions in enumerate((4, 16, 16)):
+            if part < 2:
+                silver.where(F.pmod(F.hash("kafka_timestamp"), F.lit(2)) == part).repartition(3).write.mode("append").parquet(f"{scratch}/silver")
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            options = {"maxFilesPerTrigger": 2}
+            start_gold_added(spark, AUTH, f"{scratch}/silver", gold, f"{scratch}/checkpoint", options=options).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert rows(gold.read(spark, gold_schema(spark, AUTH))) == rows(gold_table(silver, AUTH))
+    # The last batch again, as after a failure between the two commits.
+    batch = gold.newest(spark).notes["batch_id"]
+    again = add_to_gold(gold, silver, AUTH, {"batch_id": batch}, {"batch_id": batch - 1})
+    assert again.notes["batch_id"] == batch and again.number == len(gold.versions(spark))
+
+
 def test_a_live_stream_keeps_its_gold_table(spark, sf001, scratch):
     lake = LakePaths(f"{scratch}/lake")
     gold = lake.table("gold", AUTH)

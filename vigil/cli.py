@@ -4,6 +4,8 @@
     spark-submit vigil/cli.py attack_bursts /data/tables --show 20
     python vigil/cli.py --list
     spark-submit vigil/cli.py serve /lake --kafka broker:9092 --every "1 minute"
+    spark-submit vigil/cli.py hourly /lake
+    spark-submit vigil/cli.py daily /lake
 
 Without ``--output`` or ``--show`` the result is computed and its row count
 printed. Outputs are written as Parquet and never replace an existing folder.
@@ -18,9 +20,10 @@ import sys
 if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from vigil.plans import analytics, detectors, ingestion, jobs, streams
+from vigil.plans import analytics, detectors, histories, ingestion, jobs, lakehouse, streams
 from vigil.session import build_session
 from vigil.sources.broker import TopicSource
+from vigil.streaming.layers import LakePaths
 from vigil.streaming.service import serve_lakehouse
 
 JOBS = {
@@ -37,12 +40,14 @@ JOBS = {
             "ip_cross_topic_profile top_offenders_by_total report_by_event_date ip_behavior_clusters detector_incidents "
             "timestamp_quality arrival_delay_histogram duplicate_deliveries payload_defects bronze_quality_gate "
             "offset_continuity daily_report_deltas table_snapshot_files table_history storage_usage_by_table "
-            "missing_live_files",
+            "missing_live_files ingestion_backlog table_restore_points threat_feed_matches intrusion_chains",
         ),
+        (histories, "late_event_losses new_address_logins abnormal_sources beaconing_connections"),
+        (lakehouse, "lakehouse_operations gold_incremental_refresh"),
         (
             jobs,
             "gold_batch_refresh daily_report_upsert daily_security_summary hourly_maintenance table_compaction "
-            "table_vacuum vacuum_delete_manifest",
+            "table_vacuum vacuum_delete_manifest silver_deduplicate report_backfill",
         ),
         (
             streams,
@@ -70,6 +75,23 @@ def serve(argv: list[str]) -> int:
     return 0
 
 
+def maintain(job: str, argv: list[str]) -> int:
+    """Run the hourly or the daily job on the stored tables of a lakehouse. Exits with 1 if
+    a topic's check, compaction, refresh or report failed."""
+    parser = argparse.ArgumentParser(prog=f"vigil {job}", description=maintain.__doc__)
+    parser.add_argument("root", help="lakehouse folder, as given to serve")
+    parser.add_argument("--format", default="parquet", help="file format of its tables")
+    args = parser.parse_args(argv)
+    spark = build_session(f"vigil-{job}")
+    lake = LakePaths(args.root, args.format)
+    if job == "daily":
+        lakehouse.daily(spark, lake).show(truncate=False)  # an error ends the process with 1
+        return 0
+    outcomes = lakehouse.hourly(spark, lake)
+    outcomes.show(truncate=False)
+    return int(any(not row.refreshed for row in outcomes.collect()))
+
+
 def summary(name: str) -> str:
     """First sentence of a job's docstring."""
     doc = " ".join((JOBS[name].__doc__ or "").split())
@@ -85,6 +107,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if argv[:1] == ["serve"]:
         return serve(argv[1:])
+    if argv[:1] in (["hourly"], ["daily"]):
+        return maintain(argv[0], argv[1:])
     parser = argparse.ArgumentParser(description="Run a vigil job over a folder of tables (--list shows the jobs).")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet for each input table")

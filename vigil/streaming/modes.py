@@ -14,6 +14,10 @@ window are discarded. Each needs a sink that matches what it emits:
 
 Pairing these modes with the snapshot-overwrite sink would lose data, so the
 functions here fix the sink to the mode.
+
+A third way keeps no state at all: each micro-batch's counts are added to the stored
+Gold table. Late rows count in full, however late, and as nothing is tied to the number
+of shuffle partitions, a stream can continue with more of them than it began with.
 """
 
 from __future__ import annotations
@@ -27,8 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.buckets import utc_date
 from vigil.operators.detect import detector_rows, windowed_counts
+from vigil.operators.gold_refresh import add_to_gold
+from vigil.sources.filesets import FileSet
 from vigil.sources.sinks import table_exists
-from vigil.streaming.layers import AVAILABLE_NOW, silver_stream
+from vigil.streaming.layers import AVAILABLE_NOW, gold_stream_query_name, silver_stream
 from vigil.topics import TopicSpec
 
 PARTITION = "window_date"
@@ -54,6 +60,31 @@ def start_gold_append(
     )
 
 
+def start_gold_added(
+    spark: SparkSession,
+    spec: TopicSpec,
+    silver_path: str,
+    gold: FileSet,
+    checkpoint: str,
+    trigger: dict | None = None,
+    options: dict | None = None,
+) -> StreamingQuery:
+    """Add each micro-batch's window counts to the stored Gold table. A batch that is
+    replayed after a failure finds its number in the table's notes and is not counted twice."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_to_gold(gold, batch, spec, {"batch_id": batch_id}, {"batch_id": batch_id - 1 if batch_id else None})
+
+    return (
+        silver_stream(spark, spec, silver_path, options, gold.format)
+        .writeStream.foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .queryName(gold_stream_query_name(gold.path))
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
 class GoldUpsertWriter:
     """``foreachBatch`` target that upserts changed window counts.
 
