@@ -3,25 +3,11 @@ import math
 
 from pyspark.sql import functions as F
 
-from tests.helpers import duck, duck_rows, rows
+from tests.helpers import DAY, duck, duck_rows, rows, silver
 from vigil.operators.histories import abnormal_sources, beaconing_connections, late_event_losses, new_address_logins, with_largest_before
 from vigil.plans import histories
 from vigil.topics import AUTH, FIREWALL
 
-DAY = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
-
-
-def silver(spark, spec, records):
-    """Typed rows from dictionaries, made up for the tests; event times are minutes after ``DAY``."""
-    at = lambda minute: DAY + dt.timedelta(minutes=minute)
-    full = [
-        {f.name: r.get(f.name) for f in spec.silver_schema.fields}
-        | {"timestamp": at(r["at"]).isoformat() if r.get("at") is not None else None, "ingestion_timestamp": at(r.get("loaded", 0))}
-        for r in records
-    ]
-    return spark.createDataFrame([tuple(r.values()) for r in full], spec.silver_schema)
-
-
 def test_jobs_match_sql(spark, sf01, data_root):
     for tables in (sf01, f"{data_root}/odd"):
         con = duck(tables)
