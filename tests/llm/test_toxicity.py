@@ -68,6 +68,12 @@ def test_held_out_documents(spark, data_root):
     assert hits / sum(r.score >= 0.3 for r in rows) > 0.9
 
 
+def test_texts_of_a_few_letters():
+    kernel = TextKernel(["blorghead", "snifwit"])
+    for text in ("", "a", "ab", "a b", "blo", "."):
+        assert kernel.sums([text]).shape == (1, 4)
+
+
 def test_tables_without_texts_of_both_labels(spark, make_docs):
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, None), (None, 1), (1, 1)], "doc_id long, toxic int")
     scores = lambda docs, model: [r.score for r in docs.select(toxicity(spark, F.col("text"), model).alias("score")).collect()]

@@ -65,12 +65,16 @@ class WordKernel:
         owner = np.repeat(np.arange(len(words)), lengths)
         found, squares = [], np.zeros(len(words))
         for middle, last in OFFSETS:
+            if len(letters) <= last:  # all words together are shorter
+                continue
             weight = DECAY ** (last + 1)
             squares += np.maximum(lengths - last, 0) * weight**2
             parts = [letters[start : len(letters) - last + start] for start in (0, middle, last)]
             usable = np.flatnonzero((owner[:-last] == owner[last:]) & (parts[0] > 0) & (parts[1] > 0) & (parts[2] > 0))
             code = (parts[0][usable] * self.base + parts[1][usable]) * self.base + parts[2][usable]
             found.append((owner[usable], code, np.full(len(usable), weight)))
+        if not found:
+            return np.array([], np.int64), np.array([], np.int64), np.array([]), np.ones(len(words))
         owners, codes, weights = map(np.concatenate, zip(*found, strict=True))
         return owners, codes, weights, np.sqrt(np.maximum(squares, 1e-9))
 
@@ -139,7 +143,7 @@ class TextKernel:
             found = [row for row in map(self.rows.__getitem__, words) if row]
             out[number] = self.values[found].sum(axis=0)
         sizes = np.array([max(len(words), 1) for words in texts])
-        return np.hstack([np.log1p(out), np.log1p(100 * out / np.maximum(sizes, 50)[:, None])])
+        return np.hstack([out, 100 * out / np.maximum(sizes, 50)[:, None]])
 
 
 def choose_landmarks(texts: list[str], toxic: np.ndarray, n: int = N_LANDMARKS) -> list[str]:
@@ -178,18 +182,27 @@ def nystrom_map(landmarks: list[str]) -> np.ndarray:
     return vectors / np.sqrt(np.maximum(values, 0.01)) @ vectors.T
 
 
+def nystrom_features(sums: np.ndarray, to_features: np.ndarray) -> np.ndarray:
+    """A text's coordinates in the space that the landmarks span. A text may hold an insult
+    once or a hundred times, so they enter the machine on a logarithmic scale."""
+    found = sums @ to_features
+    return np.sign(found) * np.log1p(np.abs(found))
+
+
 @dataclass(frozen=True)
 class Model:
-    """Landmarks, the machine's weight for each of a text's sums, and the curve from margin to score."""
+    """Landmarks, the Nyström map of their kernel, the machine's weight for each of a text's
+    coordinates, and the curve from margin to score."""
 
     landmarks: list[str]
+    to_features: np.ndarray
     weights: np.ndarray
     bias: float
     slope: float
     offset: float
 
     def scores(self, sums: np.ndarray) -> np.ndarray:
-        margin = sums @ self.weights + self.bias
+        margin = nystrom_features(sums, self.to_features) @ self.weights + self.bias
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30)))
 
 
@@ -228,9 +241,9 @@ def fit(texts: list[str], toxic: np.ndarray, ridge: float = 1.0) -> Model:
     kernel = TextKernel(landmarks)
     sums = np.concatenate([kernel.sums(texts[i : i + 500]) for i in range(0, len(texts), 500)])
     to_features = np.kron(np.eye(2), nystrom_map(landmarks))  # for the sums and for those per 100 words
-    x = np.hstack([sums @ to_features, np.ones((len(texts), 1))])
+    x = np.hstack([nystrom_features(sums, to_features), np.ones((len(texts), 1))])
     weights = _support_vectors(x, np.where(toxic, 1.0, -1.0), ridge)
-    return Model(landmarks, to_features @ weights[:-1], float(weights[-1]), *_platt(x @ weights, toxic))
+    return Model(landmarks, to_features, weights[:-1], float(weights[-1]), *_platt(x @ weights, toxic))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
@@ -255,7 +268,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     )
     toxic = np.array([row.toxic for row in rows], dtype=bool)
     if toxic.all() or not toxic.any():
-        return Model(["any"], np.zeros(2), 0.0, 0.0, 30.0 if toxic.any() else -30.0)
+        return Model(["any"], np.eye(2), np.zeros(2), 0.0, 0.0, 30.0 if toxic.any() else -30.0)
     return fit([row.text for row in rows], toxic)
 
 
