@@ -40,7 +40,8 @@ JOBS = {
             "ip_cross_topic_profile top_offenders_by_total report_by_event_date ip_behavior_clusters detector_incidents "
             "timestamp_quality arrival_delay_histogram duplicate_deliveries payload_defects bronze_quality_gate "
             "offset_continuity daily_report_deltas table_snapshot_files table_history storage_usage_by_table "
-            "missing_live_files ingestion_backlog table_restore_points threat_feed_matches intrusion_chains",
+            "missing_live_files ingestion_backlog table_restore_points threat_feed_matches intrusion_chains "
+            "blocklist_networks payload_field_inventory",
         ),
         (histories, "late_event_losses new_address_logins abnormal_sources beaconing_connections"),
         (lakehouse, "lakehouse_operations gold_incremental_refresh"),

@@ -238,6 +238,34 @@ def payload_defects(records: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def payload_field_inventory(records: DataFrame) -> DataFrame:
+    """Per topic, field and JSON type: the records that carry it, its first and last sighting,
+    and whether the topic's typed table has a column for it.
+
+    Only payloads that are JSON objects count, and only names at their top level. Of a name
+    that an object repeats, the last value counts.
+    """
+    text = F.col("value").cast("string")
+    # The last field first, so that a name's first place is that of its last value.
+    fields = F.reverse(F.map_entries(F.from_json(text, "map<string,variant>")))
+    found = records.where(is_json_object(text)).select("topic", "timestamp", fields.alias("fields"))
+    last = F.filter("fields", lambda field, i: F.array_position(F.col("fields.key"), field["key"]) == i + 1)
+    found = found.select("topic", "timestamp", F.explode(last).alias("field"))
+    kind = F.regexp_extract(F.schema_of_variant("field.value"), "^[A-Z]+", 0)
+    json_type = reduce(lambda so_far, item: so_far.when(kind == item[0], item[1]), JSON_TYPES.items(), F.when(F.lit(False), ""))
+    known = [
+        (F.col("topic") == spec.topic) & F.col("field").isin(list(spec.payload_columns)) for spec in ALL_TOPICS
+    ]
+    return (
+        found.groupBy("topic", F.col("field.key").alias("field"), json_type.otherwise("number").alias("json_type"))
+        .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+        .withColumn("in_schema", F.coalesce(reduce(lambda one, two: one | two, known), F.lit(False)))
+    )
+
+
 def quality_gate(records: DataFrame, max_bad_fraction: float = 0.01) -> DataFrame:
     """Pass/fail verdict per topic on malformed payloads.
 

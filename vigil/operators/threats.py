@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.event_time import event_time
 from vigil.operators.components import stored
+from vigil.operators.detect import detector_events
 from vigil.topics import ALL_TOPICS
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -87,3 +88,51 @@ def threat_feed_matches(silvers: dict[str, DataFrame], feed: DataFrame) -> DataF
             F.max("event_time").alias("last_seen"),
         )
     )
+
+
+def _dotted(number: Column) -> Column:
+    """The dotted form of a number from 0 to 2^32 - 1."""
+    parts = [F.call_function("shiftright", number, F.lit(8 * i)).bitwiseAND(F.lit(255)).cast("string") for i in (3, 2, 1, 0)]
+    return F.concat_ws(".", *parts)
+
+
+def blocklist_networks(silvers: dict[str, DataFrame], min_events: int = 10, min_length: int = 24) -> DataFrame:
+    """Networks that hold only addresses with at least ``min_events`` detector events.
+
+    Among the networks of ``min_length`` bits or more around an offender, the largest one
+    without any other address seen in the logs is its block. Offenders of one block share a
+    row, which names the smallest network that holds them all. Addresses meet networks by
+    equal first bits, so no two addresses are ever compared.
+    """
+    seen = reduce(DataFrame.unionByName, [silvers[spec.topic].select(F.col(spec.address).alias("ip")) for spec in ALL_TOPICS])
+    events = reduce(DataFrame.unionByName, [detector_events(silvers[spec.topic], spec) for spec in ALL_TOPICS])
+    counts = events.groupBy("ip").agg(F.count(F.lit(1)).alias("events"), F.max("event_time").alias("last_seen"))
+    addresses = stored(
+        seen.where(F.col("ip").rlike(IS_ADDRESS))
+        .distinct()
+        .join(counts, "ip", "left")
+        .select(_number(F.col("ip")).alias("number"), F.coalesce("events", F.lit(0)).alias("events"), "last_seen")
+    )
+    networks = addresses.withColumn("length", F.explode(F.sequence(F.lit(min_length), F.lit(32)))).withColumn(
+        "prefix", _first_bits(F.col("number"), F.col("length"))
+    )
+    offends = F.col("events") >= min_events
+    shared = networks.where(~offends).select("length", "prefix").distinct()
+    blocks = (
+        networks.where(offends)
+        .join(shared, ["length", "prefix"], "left_anti")
+        .groupBy("number", "events", "last_seen")
+        .agg(F.min(F.struct("length", "prefix")).alias("block"))
+    )
+    found = blocks.groupBy("block").agg(
+        F.min("number").alias("lowest"),
+        F.max("number").alias("highest"),
+        F.count(F.lit(1)).alias("offenders"),
+        F.sum("events").alias("events"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    differing = F.col("lowest").bitwiseXOR(F.col("highest"))
+    n_bits = F.when(differing == 0, 0).otherwise(F.length(F.bin(differing)))
+    begin = F.call_function("shiftleft", F.call_function("shiftright", F.col("lowest"), n_bits), n_bits)
+    network = F.concat(_dotted(begin), F.lit("/"), (32 - n_bits).cast("string"))
+    return found.select(network.alias("network"), "offenders", "events", "last_seen")

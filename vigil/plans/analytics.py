@@ -14,6 +14,7 @@ from vigil.operators.behavior import address_features, behavior_clusters
 from vigil.operators.graph import credential_stuffing_clusters as _clusters
 from vigil.operators.intrusions import intrusion_chains as _intrusions
 from vigil.operators.report import report_deltas
+from vigil.operators.threats import blocklist_networks as _blocklist
 from vigil.operators.threats import threat_feed_matches as _threats
 from vigil.session import use_utc
 from vigil.sources.broker import TopicSource
@@ -185,6 +186,17 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_deliveries(silvers(spark, tables_dir))
 
 
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that raw payloads carry, with its JSON type and first and last sighting."""
+    use_utc(spark)
+    return quality.payload_field_inventory(read_table(spark, tables_dir, "broker_records"))
+
+
+def blocklist_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks to block: they hold only addresses that keep triggering the detectors."""
+    return _blocklist(silvers(spark, tables_dir))
+
+
 def payload_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: records, non-objects, and objects with missing, extra or mistyped fields. Every
     topic has a row, even without records."""
