@@ -3,6 +3,11 @@
 Each stage works on all rows that the one before it kept. ``run`` writes every
 stage's rows as Parquet into a new folder below ``spark.checkpoint.dir`` and
 reads them back, so a lost executor repeats part of one stage only.
+
+A document without a text counts as empty and is dropped by the first stage, as are
+texts of under 50 words. Repeated rows are exact copies of each other: one stays. Among
+copies, a row without an id stays only if no other has one. NULL is a source like any
+other for the mixture, and other columns may be NULL. An empty table gives an empty result.
 """
 
 from __future__ import annotations

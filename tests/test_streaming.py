@@ -103,6 +103,10 @@ def test_replayed_serving_batch_is_not_duplicated(spark, scratch):
     served = sink.read(spark, AUTH)
     assert served.count() == 2
     assert served.columns[-1] == "batch_id"
+    sink.append(snap.union(snap), AUTH, 10)
+    newest = sink.read_newest(spark, AUTH)
+    assert [r.batch_id for r in newest.collect()] == [10, 10]
+    assert "PartitionFilters: [isnotnull(batch_id" in newest._jdf.queryExecution().toString()
 
 
 def test_run_together_stops_all_when_one_fails(spark, scratch):

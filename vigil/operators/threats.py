@@ -33,8 +33,8 @@ def listed_addresses(addresses: DataFrame, feed: DataFrame) -> DataFrame:
 
     ``entries`` are the feed's entries for those networks, the most specific
     first, then by ``indicator_id``. An address meets its networks by equality:
-    it looks for each of its 33 prefixes. Text that is no IPv4 address or
-    network matches nothing.
+    it looks for its prefix of each length that the feed has. Text that is no
+    IPv4 address or network matches nothing.
     """
     parts = F.split("network", "/")
     networks = (
@@ -42,10 +42,11 @@ def listed_addresses(addresses: DataFrame, feed: DataFrame) -> DataFrame:
         .withColumn("length", F.coalesce(F.get(parts, F.lit(1)).cast("int"), F.lit(32)))
         .withColumn("prefix", _first_bits(_number(parts[0]), F.col("length")))
     )
+    lengths = [row.length for row in networks.select("length").distinct().collect()]  # 33 at most
     prefixes = (
         addresses.where(F.col("ip").rlike(IS_ADDRESS))
         .distinct()
-        .withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(32))))
+        .withColumn("length", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")))
         .withColumn("prefix", _first_bits(_number(F.col("ip")), F.col("length")))
     )
     entry = F.struct(

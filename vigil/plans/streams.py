@@ -100,20 +100,15 @@ def gold_serving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _serve(spark, tables_dir, LakePaths(work_dir(spark, "serving")))
 
 
-def latest_snapshot(serving_rows: DataFrame) -> DataFrame:
-    """The newest snapshot per detector from appended serving rows.
-
-    The newest batch id per detector is a one-row-per-detector aggregate (at
-    most three rows), joined back as a broadcast."""
-    newest = serving_rows.groupBy("detector").agg(F.max("batch_id").alias("batch_id"))
-    return serving_rows.join(F.broadcast(newest), ["detector", "batch_id"]).drop("batch_id")
-
-
 def serving_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a dashboard shows: the newest snapshot of each serving table after
     the Gold streams caught up (equal to the batch Gold tables)."""
     use_utc(spark)
-    return latest_snapshot(_serve(spark, tables_dir, LakePaths(work_dir(spark, "serving"))))
+    lake = LakePaths(work_dir(spark, "serving"))
+    _serve(spark, tables_dir, lake)
+    serving = ServingSink(path=lake.serving)
+    newest = [common_shape(serving.read_newest(spark, spec), spec) for spec in ALL_TOPICS]
+    return reduce(DataFrame.unionByName, newest).drop("batch_id")
 
 
 def gold_append_mode(spark: SparkSession, tables_dir: str) -> DataFrame:

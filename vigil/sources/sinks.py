@@ -63,12 +63,26 @@ class ServingSink:
             .parquet(f"{self.path.rstrip('/')}/{spec.serving_table}")
         )
 
-    def read(self, spark: SparkSession, spec: TopicSpec) -> DataFrame:
+    def read(self, spark: SparkSession, spec: TopicSpec, last_batch: int | None = None, partitions: int = 8) -> DataFrame:
+        """All snapshots served. A SQL table is read by one task unless ``last_batch`` gives
+        the highest batch id: then ``partitions`` tasks share the ids up to it."""
         if self.jdbc_url:
-            return spark.read.jdbc(self.jdbc_url, spec.serving_table, properties=dict(self.properties))
+            bounds = {} if last_batch is None else dict(column="batch_id", lowerBound=0, upperBound=last_batch + 1, numPartitions=partitions)
+            return spark.read.jdbc(self.jdbc_url, spec.serving_table, properties=dict(self.properties), **bounds)
         table = spark.read.parquet(f"{self.path.rstrip('/')}/{spec.serving_table}")
         return table.select(*[c for c in table.columns if c != "batch_id"], F.col("batch_id").cast("long"))
 
+    def read_newest(self, spark: SparkSession, spec: TopicSpec) -> DataFrame:
+        """The newest snapshot only. Of a Parquet table, just that snapshot's files are read."""
+        if self.jdbc_url:
+            newest = self.read(spark, spec).agg(F.max("batch_id")).first()[0]
+            return self.read(spark, spec).where(F.col("batch_id") == F.lit(newest))
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/{spec.serving_table}")
+        entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [entry.getPath().getName() for entry in entries]
+        newest = max(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+        return self.read(spark, spec).where(F.col("batch_id") == F.lit(newest))
+
 
 @dataclass(frozen=True)
 class ReportTable:
