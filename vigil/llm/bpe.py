@@ -2,9 +2,10 @@
 
 Texts are split into pieces (a word with its leading space, a number, a run of
 marks or of white space), and each distinct piece of a batch is encoded once.
-All pieces lie in one flat array of symbols. In every round, a binary search
-over the sorted keys of the vocabulary's pairs ranks each pair of neighbours,
-and every piece merges its lowest-ranked pair; pieces without one are done.
+All pieces lie in one flat array of symbols. A binary search over the sorted keys
+of the vocabulary's pairs ranks each pair of neighbours. In every round, each piece
+merges its lowest-ranked pair, and only pairs with a merged symbol are searched
+again; pieces without a ranked pair are done.
 
 The vocabulary file is read where the job is started and travels to the
 executors as one broadcast of a few megabytes.
@@ -13,6 +14,7 @@ executors as one broadcast of a few megabytes.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,15 +27,21 @@ from pyspark.sql.functions import arrow_udf
 
 #: The public split pattern of this family of vocabularies.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-SPACE_RUN = regex.compile(r" \s|\s ")
+#: A space beside other white space. Beginning with the space lets the search skip ahead to one.
+SPACE_RUN = re.compile(r" (?:(?=\s)|(?<=\s ))")
 UNRANKED = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Arrays of one vocabulary: pairs sorted by key, with their ranks and merged ids."""
+    """Arrays of one vocabulary: pairs sorted by key, with their ranks and merged ids.
+
+    The last entry stands for every pair that the vocabulary doesn't merge.
+    ``byte_pairs`` has the entry of each two bytes.
+    """
 
     byte_ids: np.ndarray
+    byte_pairs: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     pair_ids: np.ndarray
@@ -49,6 +57,13 @@ def _byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+def find_pairs(pair_keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The entry of each pair of symbols, the last one if it isn't merged."""
+    keys = left << 32 | right
+    at = np.searchsorted(pair_keys, keys)
+    return np.where(pair_keys[at] == keys, at, len(pair_keys) - 1)
+
+
 def read_vocabulary(path: str) -> Vocabulary:
     """Read a byte-level BPE file in the JSON format of the ``tokenizers`` library."""
     with open(path, encoding="utf-8") as file:
@@ -63,11 +78,14 @@ def read_vocabulary(path: str) -> Vocabulary:
     order = np.argsort(keys)
     characters = _byte_characters()
     special = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
+    byte_ids = np.array([ids[char] for char, _ in sorted(characters.items(), key=lambda x: x[1])], dtype=np.int64)
+    pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
     return Vocabulary(
-        byte_ids=np.array([ids[char] for char, _ in sorted(characters.items(), key=lambda x: x[1])], dtype=np.int64),
-        pair_keys=keys[order],
-        pair_ranks=order.astype(np.int32),
-        pair_ids=merged[order],
+        byte_ids=byte_ids,
+        byte_pairs=find_pairs(pair_keys, np.repeat(byte_ids, 256), np.tile(byte_ids, 256)),
+        pair_keys=pair_keys,
+        pair_ranks=np.append(order, UNRANKED).astype(np.int32),
+        pair_ids=np.append(merged[order], -1),
         token_bytes={i: bytes(map(characters.__getitem__, token)) for token, i in ids.items()}
         | {i: token.encode() for token, i in special.items()},
         special_ids=special,
@@ -78,14 +96,15 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarr
     """The ids of all pieces in one array, and each piece's first position in it
     (with the total length at the end)."""
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    symbols = vocabulary.byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
-    owners = np.repeat(np.arange(len(pieces)), lengths)
+    text = np.frombuffer(b"".join(pieces), dtype=np.uint8).astype(np.int64)
+    symbols, owners = vocabulary.byte_ids[text], np.repeat(np.arange(len(pieces)), lengths)
+    unmerged = len(vocabulary.pair_keys) - 1
+    # Each symbol's pair with the next one of its piece.
+    pairs = np.full(len(text), unmerged)
+    pairs[:-1] = np.where(owners[:-1] == owners[1:], vocabulary.byte_pairs[text[:-1] << 8 | text[1:]], unmerged)
     done_symbols, done_owners = [], []
     while len(symbols):
-        keys = symbols[:-1] << 32 | symbols[1:]
-        at = np.minimum(np.searchsorted(vocabulary.pair_keys, keys), len(vocabulary.pair_keys) - 1)
-        known = (vocabulary.pair_keys[at] == keys) & (owners[:-1] == owners[1:])
-        ranks = np.append(np.where(known, vocabulary.pair_ranks[at], UNRANKED), UNRANKED)
+        ranks = vocabulary.pair_ranks[pairs]
         starts = np.flatnonzero(np.concatenate(([True], owners[1:] != owners[:-1])))
         sizes = np.diff(np.append(starts, len(symbols)))
         lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
@@ -93,13 +112,19 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarr
         merge = np.flatnonzero((ranks == lowest) & (lowest < UNRANKED))
         run_starts = np.concatenate(([True], np.diff(merge) > 1))[: len(merge)]
         merge = merge[(merge - np.maximum.accumulate(np.where(run_starts, merge, 0))) % 2 == 0]
-        symbols[merge] = vocabulary.pair_ids[at[merge]]
+        symbols[merge] = vocabulary.pair_ids[pairs[merge]]
+        merged = np.zeros(len(symbols), dtype=bool)
+        merged[merge] = True
         done = lowest == UNRANKED
         done_symbols.append(symbols[done])
         done_owners.append(owners[done])
         left = ~done
         left[merge + 1] = False
-        symbols, owners = symbols[left], owners[left]
+        symbols, owners, pairs, merged = symbols[left], owners[left], pairs[left], merged[left]
+        pairs[-1:] = unmerged
+        new = np.flatnonzero(merged[:-1] | merged[1:])
+        found = find_pairs(vocabulary.pair_keys, symbols[new], symbols[new + 1])
+        pairs[new] = np.where(owners[new] == owners[new + 1], found, unmerged)
     if not done_symbols:
         return np.array([], dtype=np.int32), np.zeros(len(pieces) + 1, dtype=np.int64)
     owners = np.concatenate(done_owners)
@@ -165,10 +190,14 @@ class Encoder:
         """Encode the units that are new, each distinct piece once."""
         pieces, used, n_pieces = Numbers(), [], []
         for unit in self.units.added:
-            if isinstance(unit, tuple) and len(unit) == 2:
-                found = [unit]
+            if isinstance(unit, str):
+                if unit.isalpha():  # most are: one piece, without a search
+                    used.append(pieces[" " + unit])
+                    n_pieces.append(1)
+                    continue
+                found = self.split(" " + unit)
             else:
-                found = self.split(unit[0] if isinstance(unit, tuple) else " " + unit)
+                found = [unit] if len(unit) == 2 else self.split(unit[0])
             used.extend(map(pieces.__getitem__, found))
             n_pieces.append(len(found))
         self.units.added = []
@@ -235,18 +264,21 @@ def decode(spark: SparkSession, ids: Column, vocabulary_path: str) -> Column:
     token_bytes = read_vocabulary(vocabulary_path).token_bytes
     # One more entry, an empty one, for unknown ids.
     table = [token_bytes.get(i, b"") for i in range(max(token_bytes) + 2)]
-    shared = spark.sparkContext.broadcast(table)
+    shared = spark.sparkContext.broadcast(pa.array(table, pa.large_binary()))
 
     @arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        tokens = np.array(shared.value, dtype=object)
-        found = []
+        tokens, found = shared.value, []
         for start in range(0, len(lists), 512):
             part = lists[start : start + 512]
             ids = pc.fill_null(part.flatten(), -1).to_numpy(zero_copy_only=False)
-            known = tokens[np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)].tolist()
-            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(part), 0).to_pylist()]).tolist()
-            found += [b"".join(known[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            joined = tokens.take(pa.array(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)))
+            sizes = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+            # All tokens' bytes lie one after the other; each text is a range of them.
+            starts = np.cumsum(np.append(0, pc.binary_length(joined).to_numpy(zero_copy_only=False)), dtype=np.int64)
+            ends = starts[np.cumsum(np.append(0, sizes), dtype=np.int64)].tolist()
+            data = memoryview(joined.buffers()[2] or b"")
+            found += [str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.array(found, pa.string())
 
     return texts(ids)
