@@ -3,7 +3,7 @@ files so each file is one micro-batch."""
 
 import datetime as dt
 
-from tests.helpers import rows
+from tests.helpers import rows, silver
 from vigil.operators.detect import gold_table
 from vigil.sources.sinks import ServingSink
 from vigil.streaming.layers import LakePaths, run_together, start_gold
@@ -222,3 +222,22 @@ def test_bounded_state_modes_agree_with_batch_when_nothing_is_late(spark, sf001)
     appended = rows(gold_append_mode(spark, sf001))
     assert set(appended) <= set(want)
     assert len(appended) == len(set(appended))
+
+
+def test_dropped_counts_are_those_of_rows_that_came_too_late(spark, scratch):
+    from vigil.operators.histories import late_event_losses
+    from vigil.streaming.modes import dropped_counts, start_gold_update
+
+    # The first load moves the clock to 01:00, so windows that end by 00:50 are closed for the second.
+    loads = [[0, 60], [1, 48, 61, None]]
+    for loaded, minutes in enumerate(loads):
+        events = [{"at": at, "loaded": loaded, "status": "failed", "source_ip": "a"} for at in minutes]
+        silver(spark, AUTH, events).write.mode("append").parquet(f"{scratch}/silver")
+        start_gold_update(spark, AUTH, f"{scratch}/silver", f"{scratch}/gold", f"{scratch}/state").awaitTermination()
+    stored = spark.read.schema(AUTH.silver_schema).parquet(f"{scratch}/silver")
+    found = dropped_counts(stored, read_gold(spark, AUTH, f"{scratch}/gold"), AUTH)
+    # Each of the five dated events is in five windows; those of minute 0 to 3 began the day before.
+    assert rows(found) == rows([(dt.date(2026, 3, 9), 4 + 3, 4, 3), (dt.date(2026, 3, 10), 1 + 2 + 15, 1 + 3 + 10, 4)])
+    assert late_event_losses({AUTH: stored}).selectExpr("sum(lost)").first()[0] == 7
+    nothing = dropped_counts(stored.limit(0), read_gold(spark, AUTH, f"{scratch}/none"), AUTH)
+    assert nothing.count() == 0

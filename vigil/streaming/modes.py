@@ -18,6 +18,8 @@ functions here fix the sink to the mode.
 A third way keeps no state at all: each micro-batch's counts are added to the stored
 Gold table. Late rows count in full, however late, and as nothing is tied to the number
 of shuffle partitions, a stream can continue with more of them than it began with.
+
+``dropped_counts`` measures what the first two modes have discarded.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.buckets import utc_date
-from vigil.operators.detect import detector_rows, windowed_counts
+from vigil.operators.detect import detector_rows, sliding_window, windowed_counts
 from vigil.operators.gold_refresh import add_to_gold
 from vigil.sources.filesets import FileSet
 from vigil.sources.sinks import table_exists
@@ -158,3 +160,22 @@ def read_gold(spark: SparkSession, spec: TopicSpec, gold_path: str) -> DataFrame
         )
         return spark.createDataFrame([], schema)
     return spark.read.parquet(gold_path).select(*spec.gold_columns)
+
+
+def dropped_counts(silver: DataFrame, gold: DataFrame, spec: TopicSpec) -> DataFrame:
+    """Per UTC date of the windows' start: the window counts that ``silver`` makes up
+    (``expected``), those in ``gold`` (``counted``) and those missing there (``dropped``).
+
+    Once a stream in update mode has read all of ``silver``, the missing ones are those it
+    discarded as too late; in append mode they include windows that are still open.
+    Both tables shrink to a row per date in each task before the shuffle.
+    """
+    windows = detector_rows(silver, spec).select(sliding_window().alias("window"))
+    expected = windows.groupBy(utc_date("window.start").alias(PARTITION)).agg(F.count(F.lit(1)).alias("expected"))
+    counted = gold.groupBy(utc_date("window_start").alias(PARTITION)).agg(F.sum(spec.count_column).alias("counted"))
+    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in ("expected", "counted")]
+    return (
+        expected.unionByName(counted, allowMissingColumns=True)
+        .groupBy(PARTITION)
+        .agg(*[total.alias(name) for total, name in zip(sums, ("expected", "counted"), strict=True)], (sums[0] - sums[1]).alias("dropped"))
+    )
