@@ -34,6 +34,21 @@ def test_groups_equal_brute_force(make_docs, odd_texts, keep, fan_in):
     assert all(r.doc_id == r.keep_id for r in found if r.kept)
 
 
+@pytest.fixture(params=["1", "3"])
+def small_batches(spark, request):
+    """Tasks get their rows in several Arrow batches, as they do from 10,001 rows on."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_documents_left_from_partitions_of_several_batches(make_docs, odd_texts, small_batches):
+    left = drop_exact_duplicates(make_docs(odd_texts).coalesce(1), keep="largest").collect()
+    assert sorted(lower(r.text) for r in left) == sorted({lower(text) for _, text in odd_texts})
+
+
 def test_hot_text_over_many_partitions(make_docs):
     texts = [(i, "Same TEXT" if i % 3 else f"text {i}") for i in range(3_000)]
     found = exact_duplicates(make_docs(texts).repartition(40), fan_in=3).where("kept").collect()

@@ -53,7 +53,9 @@ def _merge_equal(run: pa.RecordBatch, largest: bool) -> pa.RecordBatch:
     by_id = np.lexsort((rows, ids, np.cumsum(first)))
     best = by_id[np.append(starts[1:], run.num_rows) - 1 if largest else starts]
     merged = run.take(pa.array(best))
-    return merged.set_column(run.schema.get_field_index("copies"), "copies", pa.array(np.add.reduceat(copies, starts)))
+    # The column keeps its field: batches can only be put together if their schemas are equal.
+    place = run.schema.get_field_index("copies")
+    return merged.set_column(place, run.schema.field(place), pa.array(np.add.reduceat(copies, starts)))
 
 
 def _merge_runs(batches: Iterator[pa.RecordBatch], largest: bool) -> Iterator[pa.RecordBatch]:
