@@ -49,6 +49,13 @@ def test_documents_left_from_partitions_of_several_batches(make_docs, odd_texts,
     assert sorted(lower(r.text) for r in left) == sorted({lower(text) for _, text in odd_texts})
 
 
+def test_groups_from_partitions_of_several_batches(make_docs, odd_texts, small_batches):
+    found = exact_duplicates(make_docs(odd_texts).coalesce(1), keep="largest").collect()
+    rows = sorted([(r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in found], key=str)
+    assert rows == expected(odd_texts, "largest")
+    assert sum(r.kept for r in found) == len({lower(text) for _, text in odd_texts})
+
+
 def test_hot_text_over_many_partitions(make_docs):
     texts = [(i, "Same TEXT" if i % 3 else f"text {i}") for i in range(3_000)]
     found = exact_duplicates(make_docs(texts).repartition(40), fan_in=3).where("kept").collect()
