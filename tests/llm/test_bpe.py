@@ -1,9 +1,11 @@
 import os
 import random
 import sys
+import tracemalloc
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,27 @@ def test_random_texts(path):
     assert own_ids(path, []) == []
 
 
+def test_memory_stays_small_when_every_word_is_new(path):
+    encoder = Encoder(read_vocabulary(path))
+    tracemalloc.start()
+    try:
+        for start in range(0, 350_000, 10_000):  # made-up words that never come again
+            encoder.encode([" ".join(f"w{n}" for n in range(start, start + 10_000))])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50e6
+
+
+def test_a_batch_asked_for_again_is_not_encoded_again(path):
+    encoder, texts = Encoder(read_vocabulary(path)), ["one two", None, "", "three"]
+    first = encoder.encode_batch(pa.array(texts))
+    assert first.to_pylist() == library_ids(path, [text or "" for text in texts])
+    assert encoder.encode_batch(pa.array(texts)) is first
+    assert encoder.encode_batch(pa.array(["three"])).to_pylist() == library_ids(path, ["three"])
+    assert encoder.encode_batch(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_columns_round_trip(spark, make_docs, odd_texts, path):
     docs = make_docs(odd_texts).select("text", encode(spark, F.col("text"), path).alias("ids"))
     rows = docs.select("*", decode(spark, F.col("ids"), path).alias("again")).collect()

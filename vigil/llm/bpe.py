@@ -30,6 +30,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: A space beside other white space. Beginning with the space lets the search skip ahead to one.
 SPACE_RUN = re.compile(r" (?:(?=\s)|(?<=\s ))")
 UNRANKED = np.iinfo(np.int32).max
+TEXTS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -153,13 +154,17 @@ class Numbers(dict):
 
 
 class Encoder:
-    """Encodes texts and remembers the words it has met, up to ``max_words``."""
+    """Encodes texts and remembers the words it has met, up to ``max_words``.
 
-    def __init__(self, vocabulary: Vocabulary, max_words: int = 400_000) -> None:
+    A word takes about 200 bytes, and a worker keeps its encoder between tasks.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, max_words: int = 100_000) -> None:
         self.vocabulary, self.max_words = vocabulary, max_words
         self.split = regex.compile(PIECES).findall
         self.names = sorted(vocabulary.special_ids, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.names)) + ")")
+        self.last: tuple[pa.Array, pa.Array] | None = None
         self._forget()
 
     def _forget(self) -> None:
@@ -222,6 +227,21 @@ class Encoder:
         ids, ends = _take_lists(self.ids, self.ends, order)
         return ids, np.diff(ends[np.cumsum([0, *map(len, numbers)])])
 
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text, empty for NULL.
+
+        Spark asks for a batch once for the ids and again for what is decoded from
+        them, so the last answer is kept.
+        """
+        if self.last is None or not self.last[0].equals(texts):
+            self.last = None
+            starts = range(0, len(texts), TEXTS_AT_ONCE)
+            parts = [self.encode([v or "" for v in texts[i : i + TEXTS_AT_ONCE].to_pylist()]) for i in starts]
+            ends = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in parts)]))
+            values = np.concatenate([np.array([], dtype=np.int32), *(values for values, _ in parts)])
+            self.last = texts, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        return self.last[1]
+
 
 _encoders: dict[int, Encoder] = {}
 
@@ -246,11 +266,7 @@ def encode(spark: SparkSession, text: Column, vocabulary_path: str) -> Column:
 
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared)
-        parts = [encoder.encode([v or "" for v in texts[i : i + 512].to_pylist()]) for i in range(0, len(texts), 512)]
-        ends = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in parts)]))
-        values = np.concatenate([np.array([], dtype=np.int32), *(values for values, _ in parts)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        return _encoder(shared).encode_batch(texts)
 
     return ids(text)
 
@@ -269,8 +285,8 @@ def decode(spark: SparkSession, ids: Column, vocabulary_path: str) -> Column:
     @arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
         tokens, found = shared.value, []
-        for start in range(0, len(lists), 512):
-            part = lists[start : start + 512]
+        for start in range(0, len(lists), TEXTS_AT_ONCE):
+            part = lists[start : start + TEXTS_AT_ONCE]
             ids = pc.fill_null(part.flatten(), -1).to_numpy(zero_copy_only=False)
             joined = tokens.take(pa.array(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)))
             sizes = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
